@@ -160,9 +160,11 @@ def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     p = st.select(F.struct("lo", "hi", "s", "n").alias("p")).scalar()
     h = p["s"] * F.pow(p["n"].cast("double"), F.lit(-0.2))
     step = (p["hi"] - p["lo"]) / (points - 1)
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda i: p["lo"] + i * step)
-    contrib = F.transform(grid, lambda x: F.exp(-F.pow((x - F.col("v")) / h, 2) / 2))
-    exploded = values.select(F.posexplode(contrib).alias("point", "k"))
+    # Scalar subqueries cannot sit inside lambdas, so the constants become columns first.
+    base = values.select("v", p["lo"].alias("lo"), step.alias("step"), h.alias("h"))
+    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda i: F.col("lo") + i * F.col("step"))
+    contrib = F.transform(grid, lambda x: F.exp(-F.pow((x - F.col("v")) / F.col("h"), 2) / 2))
+    exploded = base.select(F.posexplode(contrib).alias("point", "k"))
     norm = h * math.sqrt(2 * math.pi)
     return (exploded.groupBy("point").agg(F.avg("k").alias("mean_k"))
             .where(p["s"] > 0)
