@@ -126,3 +126,19 @@ def test_density_integrates_to_about_one(spark):
     xs = np.array([r["x"] for r in rows])
     ys = np.array([r["density"] for r in rows])
     assert len(rows) == 200 and 0.9 < np.trapezoid(ys, xs) <= 1.0
+
+
+def test_correlation_matches_pandas_pairwise(spark):
+    rng = np.random.default_rng(4)
+    a = rng.normal(size=200)
+    b = a * 2 + rng.normal(size=200)
+    c = np.full(200, 3.0)
+    b[::7] = np.nan
+    rows = [(float(x), None if np.isnan(y) else float(y), float(z)) for x, y, z in zip(a, b, c)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    from towerlens.operators.stats import correlation_matrix
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    import pandas as pd
+    expected = pd.DataFrame({"a": a, "b": b}).corr()
+    assert got[("a", "b")] == pytest.approx(expected.loc["a", "b"]) and got[("b", "a")] == got[("a", "b")]
+    assert got[("a", "a")] == 1.0 and got[("c", "c")] is None and got[("a", "c")] is None

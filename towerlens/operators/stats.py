@@ -8,14 +8,20 @@ subqueries, so results stay lazy DataFrames and nothing is collected.
 
 from __future__ import annotations
 
-import itertools
 import math
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _num(c: str) -> Column:
     """Column as double with NaN read as missing."""
@@ -68,34 +74,60 @@ def profile(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def _moment_sums(pdfs, d: int, shift):
+    """Per partition: pairwise-complete counts and sums as flattened d x d matrices."""
+    n = np.zeros((d, d))
+    sx = np.zeros((d, d))
+    sxx = np.zeros((d, d))
+    sxy = np.zeros((d, d))
+    for pdf in pdfs:
+        x = pdf.to_numpy(dtype=float) - shift
+        m = (~np.isnan(x)).astype(float)
+        x0 = np.nan_to_num(x)
+        n += m.T @ m
+        sx += x0.T @ m
+        sxx += (x0 * x0).T @ m
+        sxy += x0.T @ x0
+    yield pd.DataFrame({"kind": ["n", "sx", "sxx", "sxy"],
+                        "v": [a.ravel().tolist() for a in (n, sx, sxx, sxy)]})
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows, in one scan.
+    """Pearson correlation of every ordered pair over pairwise-complete rows (NULL and NaN skipped).
 
-    corr = covar_samp / (std_a * std_b) on the rows where both are present;
-    NULL when fewer than two such rows or either side is constant there.
+    Each task reduces its rows to masked d x d moment matrices with NumPy
+    (values shifted by the column means for precision); Spark adds the
+    matrices up, and only the d x d totals reach the driver. NULL when
+    fewer than two complete rows or when either side is constant on them.
     """
-    vals = {c: _num(c) for c in cols}
-    aggs = []
-    pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
-    for i, j in pairs:
-        a, b = vals[cols[i]], vals[cols[j]]
-        both = a.isNotNull() & b.isNotNull()
-        aggs.append(F.struct(
-            F.count_if(both).alias("n"), F.covar_samp(a, b).alias("cov"),
-            F.stddev_samp(F.when(both, a)).alias("sa"),
-            F.stddev_samp(F.when(both, b)).alias("sb")).alias(f"p{i}_{j}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        s = F.col(f"p{i}_{j}")
-        corr = F.when((s["n"] >= 2) & (s["sa"] > 0) & (s["sb"] > 0),
-                      F.least(F.lit(1.0), F.greatest(F.lit(-1.0), s["cov"] / (s["sa"] * s["sb"]))))
-        if i == j:
-            corr = F.when((s["n"] >= 2) & (s["sa"] > 0), F.lit(1.0))
-        entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), corr.alias("corr")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*entries)))
+    cols = list(cols)
+    d = len(cols)
+    values = df.select(*[_num(c).alias(c) for c in cols])
+    means = values.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shift = np.array([means[c] if means[c] is not None else 0.0 for c in cols])
+    partial = values.mapInPandas(lambda it: _moment_sums(it, d, shift), "kind string, v array<double>")
+    totals = (partial.select("kind", F.posexplode("v").alias("i", "x")).groupBy("kind", "i")
+              .agg(F.sum("x").alias("x")).collect())
+    m = {k: np.zeros(d * d) for k in ("n", "sx", "sxx", "sxy")}
+    for r in totals:
+        m[r["kind"]][r["i"]] = r["x"]
+    n, sx, sxx, sxy = (m[k].reshape(d, d) for k in ("n", "sx", "sxx", "sxy"))
+    rows = []
+    for i in range(d):
+        for j in range(d):
+            cnt = n[i, j]
+            corr = None
+            if cnt >= 2:
+                # sx[i, j]: sum of column i over rows where j is present; sx[j, i] likewise.
+                cov = sxy[i, j] - sx[i, j] * sx[j, i] / cnt
+                va = sxx[i, j] - sx[i, j] ** 2 / cnt
+                vb = sxx[j, i] - sx[j, i] ** 2 / cnt
+                scale = max(abs(sxx[i, j]), abs(sxx[j, i]), 1.0)
+                if va > 1e-12 * scale and vb > 1e-12 * scale:
+                    corr = 1.0 if i == j else float(max(-1.0, min(1.0, cov / np.sqrt(va * vb))))
+            rows.append((cols[i], cols[j], corr))
+    # d x d summary computed from the distributed moment sums.
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:

@@ -255,3 +255,15 @@ def run_site_describe_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_site_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     master = _master(spark, data_dir)
     return correlation_matrix(master, _numeric_master_columns(master))
+
+
+def site_list_repeats(sites: DataFrame) -> DataFrame:
+    """Sites listed in two or more rows, with their rows and distinct complete rows (NULL equal to NULL)."""
+    per_row = sites.groupBy(*sites.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return (per_row.groupBy("site_id").agg(F.sum("__n").cast("long").alias("rows"),
+                                           F.count(F.lit(1)).alias("distinct_rows"))
+            .where(F.col("rows") >= 2))
+
+
+def run_site_list_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_list_repeats(_sites(spark, data_dir))
