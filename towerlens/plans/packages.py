@@ -289,3 +289,46 @@ def run_similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_similar_sites_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sites_approx(site_vectors(_features(spark, data_dir)))
+
+
+def reorder_grid_search(training: DataFrame, folds: int = 2, seed: int = 42,
+                        rates=(0.05, 0.1, 0.3), depths=(3, 5, 7), rounds=(10, 20, 40), parallelism: int = 4) -> DataFrame:
+    """Cross-validated AUC of 27 (learning rate, depth, rounds) combinations of the reorder model.
+
+    Folds come from a seeded hash of the row key, so within each label the
+    rows spread evenly over the folds without any global ordering; MLlib's
+    CrossValidator fits the grid in parallel and reports the mean AUC per
+    combination.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import SQLTransformer, VectorAssembler
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    keys = ["period", "site_id", *PACKAGE_KEYS]
+    fold = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(folds)).cast("int")
+    data = training.withColumn("__fold", fold).withColumn(
+        "reordered", F.col("reordered").cast("double"))
+    filled = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), -1.0) AS `__in_{c}`" for c in MODEL_INPUTS)
+    gbt = GBTClassifier(featuresCol="__features", labelCol="reordered", seed=seed)
+    pipeline = Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+                                VectorAssembler(inputCols=[f"__in_{c}" for c in MODEL_INPUTS], outputCol="__features"),
+                                gbt])
+    grid = (ParamGridBuilder().addGrid(gbt.stepSize, list(rates)).addGrid(gbt.maxDepth, list(depths))
+            .addGrid(gbt.maxIter, list(rounds)).build())
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, numFolds=folds, foldCol="__fold",
+                        evaluator=BinaryClassificationEvaluator(labelCol="reordered", metricName="areaUnderROC"),
+                        parallelism=parallelism, seed=seed)
+    model = cv.fit(cut_lineage(data))
+    rows = [(float(pm[gbt.stepSize]), int(pm[gbt.maxDepth]), int(pm[gbt.maxIter]), float(auc))
+            for pm, auc in zip(grid, model.avgMetrics)]
+    best = max(range(len(rows)), key=lambda i: rows[i][3])
+    # One row per grid point: the search summary.
+    return training.sparkSession.createDataFrame(
+        [(*r, i == best) for i, r in enumerate(rows)],
+        "learning_rate double, max_depth int, rounds int, mean_auc double, best boolean")
+
+
+def run_reorder_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorder_grid_search(reorder_training_set(_features(spark, data_dir)))
