@@ -142,3 +142,51 @@ def test_correlation_matches_pandas_pairwise(spark):
     expected = pd.DataFrame({"a": a, "b": b}).corr()
     assert got[("a", "b")] == pytest.approx(expected.loc["a", "b"]) and got[("b", "a")] == got[("a", "b")]
     assert got[("a", "a")] == 1.0 and got[("c", "c")] is None and got[("a", "c")] is None
+
+
+def test_clip_and_areas():
+    from towerlens.operators.geo import clip_convex, regular_polygon, ring_area
+    square = np.array([[-1.0, -1.0], [1.0, -1.0], [1.0, 1.0], [-1.0, 1.0]])
+    disc = regular_polygon(0.0, 0.0, 1000.0)
+    assert ring_area(clip_convex(square, disc)) == pytest.approx(4.0)
+    assert ring_area(clip_convex(disc, regular_polygon(0.0, 0.0, 5000.0))) / 1e6 == pytest.approx(32 * math.sin(math.pi / 32))
+    half = np.array([[0.0, -2000.0], [3000.0, -2000.0], [3000.0, 2000.0], [0.0, 2000.0]])
+    assert ring_area(clip_convex(half, disc)) == pytest.approx(ring_area(disc) / 2)
+
+
+def test_spatial_join_matches_brute_force(spark):
+    from towerlens.plans.coverage import points_in_coverage
+    rng = np.random.default_rng(5)
+    sites, pts = [], []
+    for i in range(12):
+        lon, lat = 106.0 + 0.02 * (i % 4), -7.0 - 0.03 * (i // 4)
+        w = 0.004 if i % 2 else 0.06
+        ring = [(lon - w, lat - w), (lon + w, lat - w), (lon + w, lat + w), (lon - w, lat + w), (lon - w, lat - w)]
+        wkt = "POLYGON ((" + ", ".join(f"{x:.6f} {y:.6f}" for x, y in ring) + "))"
+        sites.append((f"S{i:02d}", lon, lat, wkt))
+    for j in range(400):
+        pts.append((f"P{j:03d}", float(106.0 + rng.uniform(-0.1, 0.16)), float(-7.0 + rng.uniform(-0.15, 0.08))))
+    sdf = spark.createDataFrame(sites, "site_id string, lon double, lat double, wkt string")
+    pdf = spark.createDataFrame(pts, "point_id string, lon double, lat double")
+    got = {(r["site_id"], r["point_id"]): r["in_core"] for r in points_in_coverage(sdf, pdf).collect()}
+    R = 6378137.0
+    merc = lambda lon, lat: (math.radians(lon) * R, math.log(math.tan(math.pi / 4 + math.radians(lat) / 2)) * R)
+
+    def in_ngon(dx, dy, r):
+        th = math.atan2(dy, dx)
+        wedge = 2 * math.pi / 64
+        mid = (math.floor(th / wedge) + 0.5) * wedge
+        return math.hypot(dx, dy) * math.cos(th - mid) <= r * math.cos(math.pi / 64) + 1e-9
+
+    expected = {}
+    for sid, lon, lat, _ in sites:
+        cx, cy = merc(lon, lat)
+        w = 0.004 if int(sid[1:]) % 2 else 0.06
+        x0, y0 = merc(lon - w, lat - w)
+        x1, y1 = merc(lon + w, lat + w)
+        for pid, plon, plat in pts:
+            px, py = merc(plon, plat)
+            core = in_ngon(px - cx, py - cy, 5000) and x0 <= px <= x1 and y0 <= py <= y1
+            if core or in_ngon(px - cx, py - cy, 1000):
+                expected[(sid, pid)] = core
+    assert got == expected

@@ -109,8 +109,18 @@ def regular_polygon(cx: float, cy: float, radius: float, sides: int = SIDES) ->
 
 
 def clip_convex(ring: np.ndarray, clip: np.ndarray) -> np.ndarray:
-    """Sutherland-Hodgman: the part of ``ring`` inside the counter-clockwise convex polygon ``clip``."""
+    """Sutherland-Hodgman: the part of ``ring`` inside the counter-clockwise convex polygon ``clip``.
+
+    Each clip edge is applied to all vertices at once: vertex j contributes
+    the crossing point of edge (j-1, j) when it crosses the clip line, then
+    itself when it is inside.
+    """
     out = ring
+    centre = clip.mean(axis=0)
+    inscribed = np.min(np.abs(np.cross(np.roll(clip, -1, axis=0) - clip, centre - clip))
+                       / np.linalg.norm(np.roll(clip, -1, axis=0) - clip, axis=1))
+    if len(out) and np.max(np.hypot(out[:, 0] - centre[0], out[:, 1] - centre[1])) <= inscribed:
+        return out
     for i in range(len(clip)):
         if len(out) == 0:
             break
@@ -119,18 +129,31 @@ def clip_convex(ring: np.ndarray, clip: np.ndarray) -> np.ndarray:
         side = edge[0] * (out[:, 1] - a[1]) - edge[1] * (out[:, 0] - a[0])
         prev = np.roll(out, 1, axis=0)
         prev_side = np.roll(side, 1)
-        pts = []
-        for j in range(len(out)):
-            cur_in, prev_in = side[j] >= 0, prev_side[j] >= 0
-            if cur_in != prev_in:
-                t = prev_side[j] / (prev_side[j] - side[j])
-                pts.append(prev[j] + t * (out[j] - prev[j]))
-            if cur_in:
-                pts.append(out[j])
-        out = np.array(pts) if pts else np.zeros((0, 2))
+        cur_in, prev_in = side >= 0, prev_side >= 0
+        if cur_in.all():
+            continue
+        crossing = cur_in != prev_in
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = np.where(crossing, prev_side / np.where(crossing, prev_side - side, 1.0), 0.0)
+        cross_pts = prev + t[:, None] * (out - prev)
+        pts = np.stack([cross_pts, out], axis=1).reshape(-1, 2)
+        keep = np.stack([crossing, cur_in], axis=1).reshape(-1)
+        out = pts[keep]
     return out
 
 
+def convex_ccw(ring: np.ndarray) -> np.ndarray | None:
+    """The ring as a counter-clockwise convex polygon, or None when it is not convex."""
+    if len(ring) < 3:
+        return None
+    e = np.roll(ring, -1, axis=0) - ring
+    turns = e[:, 0] * np.roll(e, -1, axis=0)[:, 1] - e[:, 1] * np.roll(e, -1, axis=0)[:, 0]
+    turns = turns[np.abs(turns) > 1e-9 * max(1.0, float(np.abs(turns).max()))]
+    if len(turns) == 0 or not ((turns > 0).all() or (turns < 0).all()):
+        return None
+    return ring if turns[0] > 0 else ring[::-1]
+
+
 def ring_area(ring: np.ndarray) -> float:
     if len(ring) < 3:
         return 0.0
@@ -151,7 +174,10 @@ def clipped_area(polygons, clip: np.ndarray, origin=(0.0, 0.0)) -> float:
             pts = np.asarray([np.asarray(v, dtype=float) for v in ring]) - shift
             if len(pts) > 1 and np.allclose(pts[0], pts[-1]):
                 pts = pts[:-1]
-            a = ring_area(clip_convex(pts, clip))
+            convex = convex_ccw(pts)
+            # Both convex: clip the (many-sided) disc by the (few-sided) ring instead; same intersection.
+            a = ring_area(clip_convex(clip, convex) if convex is not None and len(convex) < len(clip)
+                          else clip_convex(pts, clip))
             total += a if r == 0 else -a
     return total
 

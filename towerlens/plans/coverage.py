@@ -48,7 +48,9 @@ def unparsed_cells(sites: DataFrame) -> DataFrame:
 
 
 def site_coverage(sites: DataFrame) -> DataFrame:
-    shapes = site_shapes(sites).where(F.col("cell").isNotNull())
+    # Spread the NumPy clipping over all tasks; the site table is often a single file.
+    shapes = site_shapes(sites).where(F.col("cell").isNotNull()).repartition(
+        sites.sparkSession.sparkContext.defaultParallelism, "site_id")
     areas = geo.coverage_areas(F.col("cell"), F.col("cx"), F.col("cy"))
     return shapes.select("site_id", areas.alias("a")).select("site_id", "a.core_km2", "a.extended_km2")
 

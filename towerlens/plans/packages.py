@@ -104,7 +104,7 @@ def reorder_training_set(features: DataFrame, periods=TRAIN_PERIODS, top: int =
 
 
 def train_reorder_model(training: DataFrame, seed: int = 42, **params):
-    settings = dict(maxIter=40, maxDepth=5, stepSize=0.1, seed=seed)
+    settings = dict(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed)
     settings.update(params)
     return fit_boosted(training, MODEL_INPUTS, "reordered", **settings)
 
