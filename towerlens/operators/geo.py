@@ -117,8 +117,9 @@ def clip_convex(ring: np.ndarray, clip: np.ndarray) -> np.ndarray:
     """
     out = ring
     centre = clip.mean(axis=0)
-    inscribed = np.min(np.abs(np.cross(np.roll(clip, -1, axis=0) - clip, centre - clip))
-                       / np.linalg.norm(np.roll(clip, -1, axis=0) - clip, axis=1))
+    edges, to_centre = np.roll(clip, -1, axis=0) - clip, centre - clip
+    cross = edges[:, 0] * to_centre[:, 1] - edges[:, 1] * to_centre[:, 0]
+    inscribed = np.min(np.abs(cross) / np.linalg.norm(edges, axis=1))
     if len(out) and np.max(np.hypot(out[:, 0] - centre[0], out[:, 1] - centre[1])) <= inscribed:
         return out
     for i in range(len(clip)):
