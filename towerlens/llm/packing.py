@@ -14,6 +14,7 @@ import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -40,7 +41,7 @@ PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 @lru_cache(maxsize=1)
 def byte_encoder(ranks_file: str) -> Callable[[str], bytes]:
-    """Encoder from text to little-endian unsigned 32-bit ids, for a byte-level vocabulary of ranks.
+    """Encoder from text to unsigned 32-bit ids in the machine's byte order (little-endian on all usual ones), for a byte-level vocabulary of ranks.
 
     A token never spans a space that follows any and precedes a visible
     character, so texts are encoded word by word and words are remembered. The
@@ -52,21 +53,18 @@ def byte_encoder(ranks_file: str) -> Callable[[str], bytes]:
     words: dict[str, bytes] = {}
     cut = re.compile(r" (?=\S)")
 
-    def whole(text: str) -> bytes:
-        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-
     def encode(text: str) -> bytes:
         if END_OF_TEXT in text:
-            return whole(text)
+            return array("I", encoding.encode(text, allowed_special="all")).tobytes()
         first, *rest = cut.split(text)
-        out = [whole(first)]
+        out = [array("I", encoding.encode_ordinary(first)).tobytes()]
         for word in rest:
             ids = words.get(word)
             if ids is None:
-                if len(words) >= CACHED_WORDS:
-                    words.clear()
-                ids = whole(" " + word)
+                ids = array("I", encoding.encode_ordinary(" " + word)).tobytes()
                 if len(word) < 64:
+                    if len(words) >= CACHED_WORDS:
+                        words.clear()
                     words[word] = ids
             out.append(ids)
         return b"".join(out)

@@ -11,6 +11,7 @@ weighted by words. Each document takes part in one round.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlens.llm.corpus import WORD, documents
+from towerlens.llm.corpus import documents
 
 SIDE = 2          # words seen on each side
 GROUPS = 32       # the vocabulary has GROUPS groups of GROUPS words
@@ -34,11 +35,17 @@ SHAPES = {"context": (2 * SIDE, CLASSES + 1, WIDTH), "group": (WIDTH + 1, GROUPS
 N_WEIGHTS = sum(int(np.prod(s)) for s in SHAPES.values())
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
     """Class of each of the most frequent words, counted over whole texts of all documents; ties go by the word."""
-    words = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(f"({WORD})"), F.lit(1))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(CLASSES - BUCKETS).collect()
-    return {r.word: i for i, r in enumerate(top)}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(w for text in batch["text"] for w in (text.as_py() or b"").split())
+            yield pa.record_batch([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "count"])
+
+    counts = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(count, "word binary, count long")
+    top = (counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
+           .limit(CLASSES - BUCKETS).collect())
+    return {bytes(r.word): i for i, r in enumerate(top)}
 
 
 def start_weights(seed: int = 7) -> np.ndarray:
@@ -62,8 +69,9 @@ def classes_of(text: bytes | None, vocabulary: dict[bytes, int]) -> list[int]:
 
 
 def _soft(logits: np.ndarray) -> np.ndarray:
-    logits = np.exp(logits - logits.max(1, keepdims=True))
-    logits /= logits.sum(1, keepdims=True)
+    """Softmax of each row. Logits stay small, as hidden values do; the limit only guards against overflow."""
+    np.exp(np.minimum(logits, 60, out=logits), out=logits)
+    logits /= (logits @ np.ones(logits.shape[1], logits.dtype))[:, None]
     return logits
 
 
@@ -83,7 +91,8 @@ def predict(weights: dict[str, np.ndarray], context: np.ndarray, target: np.ndar
     n = len(target)
     hidden = np.ones((n, WIDTH + 1), np.float32)
     np.tanh(sum(weights["context"][k][context[:, k]] for k in range(2 * SIDE)), out=hidden[:, :WIDTH])
-    group, member = np.divmod(target, GROUPS)
+    # small integers are sorted much faster
+    group, member = (target // GROUPS).astype(np.uint8), target % GROUPS
     rows = np.arange(n)
     of_group = _soft(hidden @ weights["group"])
     logs = np.log(of_group[rows, group] + 1e-30)
@@ -117,7 +126,7 @@ def predict(weights: dict[str, np.ndarray], context: np.ndarray, target: np.ndar
 def _masked(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Context classes and target class of every word of the texts."""
     edge = [EDGE] * SIDE
-    line = np.array([c for t in texts for c in (*edge, *t)] + edge, np.int64)
+    line = np.array([c for t in texts for c in (*edge, *t)] + edge, np.int16)
     at = np.flatnonzero(line != EDGE)
     return np.stack([line[at + d] for d in range(-SIDE, SIDE + 1) if d], 1), line[at]
 
@@ -135,13 +144,12 @@ def _portions(texts: Iterator[bytes | None], vocabulary: dict[bytes, int]) -> It
         yield portion
 
 
-def train(docs: DataFrame, vocabulary: dict[str, int], rounds: int = ROUNDS, text_col: str = "text") -> np.ndarray:
+def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = ROUNDS, text_col: str = "text") -> np.ndarray:
     """Weights of the network after all documents have been seen once."""
-    known = {w.encode(): i for w, i in vocabulary.items()}
     weights = start_weights()
     share = F.pmod(F.xxhash64(text_col), F.lit(rounds))
     for turn in range(rounds):
-        sent = docs.sparkSession.sparkContext.broadcast((weights, known))
+        sent = docs.sparkSession.sparkContext.broadcast((weights, vocabulary))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, words = sent.value
@@ -173,10 +181,9 @@ def train(docs: DataFrame, vocabulary: dict[str, int], rounds: int = ROUNDS, tex
     return weights
 
 
-def log_probability(docs: DataFrame, text: Column, weights: np.ndarray, vocabulary: dict[str, int]) -> Column:
+def log_probability(docs: DataFrame, text: Column, weights: np.ndarray, vocabulary: dict[bytes, int]) -> Column:
     """Struct (n_words, log_prob) of a text: its words and the sum of their log-probabilities."""
-    known = {w.encode(): i for w, i in vocabulary.items()}
-    sent = docs.sparkSession.sparkContext.broadcast((weights, known))
+    sent = docs.sparkSession.sparkContext.broadcast((weights, vocabulary))
 
     @F.pandas_udf("n_words long, log_prob double")
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
