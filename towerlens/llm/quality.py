@@ -27,6 +27,8 @@ MAX_SYMBOLS_PER_WORD = 0.1
 MAX_REPEATED_LINES_PCT = 30
 WORD_CHARS = (2, 15)
 MAX_HOST_RATE = 0.5
+# Parts over which the documents of a host are spread when its verdict is joined back.
+HOST_PARTS = 64
 # The prior counts as at least and at most so many documents.
 PRIOR_DOCS = (10.0, 1000.0)
 RULES = ("short", "repetitive", "symbols", "lines", "word_length")
@@ -133,10 +135,13 @@ def judge_measured(docs: DataFrame, host_col: str) -> DataFrame:
     docs = docs.withColumn("__at", F.col(host_col)).withColumns({f"fail_{r}": c for r, c in _failures("__m").items()})
     hosts = host_verdicts(docs, "__at")
     failed = F.col("fail_short") | F.col("fail_repetitive")
-    judged = docs.join(hosts, F.col("__at") == F.col("__host"), "left")
+    # One host may hold a third of all documents: its verdict is copied, so that they need not meet in one task.
+    hosts = hosts.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    docs = docs.withColumn("__part", F.pmod(F.xxhash64("__m.word_chars", "__m.n_words", "__m.n_lines"), F.lit(HOST_PARTS)))
+    judged = docs.join(hosts, (F.col("__at") == F.col("__host")) & (F.col("__part") == F.col("__copy")), "left")
     return (judged.withColumns({n: F.col(f"__m.{n}") for n in names})
             .withColumns({"base_failed": failed, "kept": ~failed & ~F.coalesce("__host_rejected", F.lit(False))})
-            .drop("__m", "__at", "__host", "__host_rejected", *[f"fail_{r}" for r in RULES]))
+            .drop("__m", "__at", "__host", "__host_rejected", "__part", "__copy", *[f"fail_{r}" for r in RULES]))
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
