@@ -29,7 +29,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 EARTH_RADIUS = 6378137.0
 SIDES = 64
 POLYGONS = "array<array<array<array<double>>>>"
-_NUMBER = r"-?\d+(?:\.\d*)?(?:[eE][-+]?\d+)?"
+_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_RING = r"\([^()]*\)"
+_POLYGON = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
+_SHAPE = rf"^(?:POLYGON\s*{_POLYGON}|MULTIPOLYGON\s*\(\s*{_POLYGON}(?:\s*,\s*{_POLYGON})*\s*\))$"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,6 +40,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def parse_wkt(col: str | Column) -> Column:
     """POLYGON or MULTIPOLYGON WKT to nested coordinate arrays; NULL when the text does not parse."""
     c = F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
+    # JSON wants digits on both sides of the point
+    c = F.regexp_replace(F.regexp_replace(c, r"(?<![0-9])\.(?=[0-9])", "0."), r"(?<=[0-9])\.(?![0-9])", "")
     kind = F.regexp_extract(c, r"^(MULTIPOLYGON|POLYGON)\s*\(", 1)
     body = F.regexp_replace(c, r"^(MULTIPOLYGON|POLYGON)\s*", "")
     pairs = F.regexp_replace(body, rf"({_NUMBER})\s+({_NUMBER})", "[$1,$2]")
@@ -45,7 +50,7 @@ def parse_wkt(col: str | Column) -> Column:
     single = F.from_json(json, "array<array<array<double>>>")
     parsed = F.when(kind == "MULTIPOLYGON", multi).when(kind == "POLYGON", F.array(single))
     well_formed = F.forall(F.flatten(F.flatten(parsed)), lambda v: (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull())
-    return F.when(F.coalesce(well_formed, F.lit(False)) & (F.size(F.flatten(F.flatten(parsed))) >= 3), parsed)
+    return F.when(c.rlike(_SHAPE) & F.coalesce(well_formed, F.lit(False)) & (F.size(F.flatten(F.flatten(parsed))) >= 3), parsed)
 
 
 def mercator_x(lon: Column) -> Column:

@@ -122,8 +122,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 cov = sxy[i, j] - sx[i, j] * sx[j, i] / cnt
                 va = sxx[i, j] - sx[i, j] ** 2 / cnt
                 vb = sxx[j, i] - sx[j, i] ** 2 / cnt
-                scale = max(abs(sxx[i, j]), abs(sxx[j, i]), 1.0)
-                if va > 1e-12 * scale and vb > 1e-12 * scale:
+                # A constant column leaves only rounding errors, measured against its own squares.
+                if va > 1e-12 * sxx[i, j] and vb > 1e-12 * sxx[j, i]:
                     corr = 1.0 if i == j else float(max(-1.0, min(1.0, cov / np.sqrt(va * vb))))
             rows.append((cols[i], cols[j], corr))
     # d x d summary computed from the distributed moment sums.
@@ -184,13 +184,14 @@ def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
     Each value contributes to every grid point inside its own task
     (``posexplode`` feeds a partial aggregate), so only ``points`` partial
-    sums per partition are shuffled.
+    sums per partition are shuffled. Equal values have no bandwidth: the
+    result is empty.
     """
     values = df.select(_num(col).alias("v")).where(F.col("v").isNotNull())
     st = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.stddev_samp("v").alias("s"),
                     F.count(F.lit(1)).alias("n"))
     p = st.select(F.struct("lo", "hi", "s", "n").alias("p")).scalar()
-    h = p["s"] * F.pow(p["n"].cast("double"), F.lit(-0.2))
+    h = F.when(p["s"] > 0, p["s"] * F.pow(p["n"].cast("double"), F.lit(-0.2)))
     step = (p["hi"] - p["lo"]) / (points - 1)
     # Scalar subqueries cannot sit inside lambdas, so the constants become columns first.
     base = values.select("v", p["lo"].alias("lo"), step.alias("step"), h.alias("h"))

@@ -200,6 +200,10 @@ def _master(spark, data_dir, area="core"):
     return cut_lineage(site_master(t["site_ref"], mix, pairs, revenue, marts, area))
 
 
+def run_unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unparsed_cells(read_table(spark, data_dir, "site_ref"))
+
+
 def run_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_coverage(_sites(spark, data_dir))
 

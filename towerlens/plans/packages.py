@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlens.functions import category_label, cell_key, is_valid_key, period, price_band, repeat_count, strip_spaces
-from towerlens.operators.models import (confusion_counts, fit_boosted, predict_proba, roc_auc, roc_curve)
+from towerlens.operators.models import confusion_counts, fit_boosted, roc_auc, roc_curve
 from towerlens.operators.pairwise import blocked_pairs, cosine_best, empty_frame
 from towerlens.operators.relational import top_k_per_group
 from towerlens.operators.sampling import oversample
-from towerlens.session import cut_lineage, export_dir
+from towerlens.plans.lapse import LapseModel, best_round, round_aucs
+from towerlens.session import cut_lineage, data_version, export_dir
 from towerlens.sources import read_table, scan_dates, write_monthly
 
 HISTORY_START, HISTORY_END = "2026-09-01", "2026-12-31"
@@ -54,20 +55,21 @@ def site_package_features(purchases: DataFrame, locations: DataFrame, cells: Dat
     located = (scan_dates(locations, "event_date", start, end)
                .groupBy("subscriber_id", F.col("event_date").alias("trx_date"), cell_key().alias("cell_key"))
                .agg(F.count(F.lit(1)).alias("copies")))
-    grain = (buys.join(located, ["subscriber_id", "trx_date"], "left")
+    # Package totals come from here, before sites join, so that a cell with several sites counts once.
+    grain = cut_lineage(buys.join(located, ["subscriber_id", "trx_date"], "left")
              .groupBy("period", "cell_key", "subscriber_id", "tenure_segment", *PACKAGE_KEYS)
              .agg(F.sum(F.col("trx") * F.coalesce(F.col("copies"), F.lit(1))).alias("trx"))
              .withColumn("reorders", repeat_count("trx")))
     pairs = (scan_dates(cells, "event_date", start, end)
              .select(period("event_date").alias("period"), cell_key().alias("cell_key"), "site_id")
              .where(is_valid_key("cell_key") & is_valid_key("site_id")).distinct())
-    sited = cut_lineage(grain.join(pairs, ["period", "cell_key"], "left"))
-    site_pkg = (sited.where(F.col("site_id").isNotNull()).groupBy("period", "site_id", *PACKAGE_KEYS)
+    sited = grain.join(pairs, ["period", "cell_key"])
+    site_pkg = (sited.groupBy("period", "site_id", *PACKAGE_KEYS)
                 .agg(F.sum("trx").alias("site_prod_trx"), F.sum("reorders").alias("site_prod_reorder_trx")))
-    site = (sited.where(F.col("site_id").isNotNull()).groupBy("period", "site_id")
+    site = (sited.groupBy("period", "site_id")
             .agg(F.count_distinct("package_id").alias("num_package_purchased"), F.sum("trx").alias("site_trx"),
                  F.sum("reorders").alias("site_reorder_trx")))
-    package = (sited.groupBy("period", *PACKAGE_KEYS)
+    package = (grain.groupBy("period", *PACKAGE_KEYS)
                .agg(F.count_distinct("subscriber_id").alias("num_purchasers"), F.sum("trx").alias("prod_trx"),
                     F.sum("reorders").alias("prod_reorder_trx")))
     joined = (site_pkg.join(site, ["period", "site_id"], "left")
@@ -86,9 +88,8 @@ def site_package_features(purchases: DataFrame, locations: DataFrame, cells: Dat
 
 
 def save_monthly_features(features: DataFrame, path: str) -> None:
-    """Write the features partitioned by period; a rerun replaces only the months it contains."""
-    (features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(path))
+    """Write the features of one run, partitioned by period, to a new folder."""
+    features.write.partitionBy("period").parquet(path)
 
 
 def package_price_bands(purchases: DataFrame) -> DataFrame:
@@ -103,16 +104,25 @@ def reorder_training_set(features: DataFrame, periods=TRAIN_PERIODS, top: int =
     return oversample(rows, "reordered", ["period", "site_id", *PACKAGE_KEYS], seed)
 
 
-def train_reorder_model(training: DataFrame, seed: int = 42, **params):
-    settings = dict(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed)
-    settings.update(params)
-    return fit_boosted(training, MODEL_INPUTS, "reordered", **settings)
+def train_reorder_model(training: DataFrame, held_out: DataFrame, max_rounds: int = 100, patience: int = 10,
+                        seed: int = 42, **params) -> LapseModel:
+    """Boosted trees, cut off at the round with the best AUC on ``held_out``.
+
+    The search for it ends when ``patience`` rounds bring no improvement.
+    """
+    settings = dict(maxIter=max_rounds, maxDepth=6, stepSize=0.3, seed=seed) | params
+    pipeline = fit_boosted(training, MODEL_INPUTS, "reordered", **settings)
+    grown = len(pipeline.stages[-1].trees)
+    model = LapseModel(pipeline, grown, [])
+    model.round_auc = round_aucs(model, held_out, grown, "reordered")
+    model.rounds = best_round(model.round_auc, patience)
+    return model
 
 
-def score_period(model, features: DataFrame, test_period: str = TEST_PERIOD) -> DataFrame:
+def score_period(model: LapseModel, features: DataFrame, test_period: str = TEST_PERIOD) -> DataFrame:
     """Every row of the test month with its reorder probability ``reorder_prob``."""
-    rows = features.where(F.col("period") == test_period)
-    return predict_proba(model, rows, "reorder_prob")
+    scored = model.predict(features.where(F.col("period") == test_period))
+    return scored.drop("pred").withColumnRenamed("lapse_prob", "reorder_prob")
 
 
 def recommend(scored: DataFrame, k: int = 20) -> DataFrame:
@@ -238,20 +248,20 @@ _MODELS: dict = {}
 
 
 def _model_and_scores(spark, data_dir):
-    key = (id(spark), data_dir)
+    """(model, scored test month), fitted once for the files that the tables consist of."""
+    key = tuple(data_version(read_table(spark, data_dir, n)) for n in ("package_buys", "locations", "cell_ref"))
     if key not in _MODELS:
         features = _features(spark, data_dir)
         training = cut_lineage(reorder_training_set(features))
-        model = train_reorder_model(training)
+        model = train_reorder_model(training, features.where(F.col("period") == TEST_PERIOD))
         _MODELS[key] = (model, cut_lineage(score_period(model, features)))
     return _MODELS[key]
 
 
 def run_site_package_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _features(spark, data_dir)
-    path = export_dir(spark, "site_package_features")
-    save_monthly_features(features, path)
-    return spark.read.parquet(path).withColumn("period", F.col("period").cast("string")).select(*FEATURE_COLUMNS)
+    save_monthly_features(features, export_dir(spark, "site_package_features"))
+    return features
 
 
 def run_package_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 EXPORT_CONF = "towerlens.export.dir"
@@ -50,20 +50,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def export_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for job outputs.
+    """A new folder for the outputs of one run, so that no run reads or replaces what another has written.
 
-    ``towerlens.export.dir`` wins; otherwise a folder under the checkpoint
-    folder; otherwise (local use only) a fresh temporary folder.
+    It lies under ``towerlens.export.dir`` if that is set, else under the
+    shared checkpoint folder, else in the warehouse; all machines reach these.
     """
     base = spark.conf.get(EXPORT_CONF, None)
     if not base:
-        ckpt = spark.conf.get(CHECKPOINT_CONF, None)
-        if ckpt:
-            base = ckpt.rstrip("/") + "/towerlens-exports"
-        else:
-            base = tempfile.mkdtemp(prefix="towerlens-exports-")
-        spark.conf.set(EXPORT_CONF, base)
-    return "/".join([base.rstrip("/"), *parts]) if parts else base
+        shared = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+        base = shared.rstrip("/") + "/towerlens-exports"
+    return "/".join([base.rstrip("/"), f"run-{unique_suffix()}", *parts])
+
+
+def data_version(df: DataFrame) -> tuple:
+    """Marks the files behind a table read and the running application; another value means other data."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    seen = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return df.sparkSession.sparkContext.applicationId, *seen
 
 
 def unique_suffix() -> str:

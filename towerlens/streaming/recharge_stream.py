@@ -1,12 +1,10 @@
 """Recharge composition kept current as top-up loads arrive.
 
-Top-up files are consumed as a stream in load order (one file per
-trigger). Each micro-batch is joined to the static location, cell and
-channel tables and folded into a streaming aggregation whose state lives in
-the query's checkpoint, so a restarted query resumes exactly where it
-stopped. Changed groups (late loads included) are merged into the result
-table by rewriting only the ``trx_date`` partitions they touch; replaying a
-batch after a failure rewrites the same values, so nothing is counted twice.
+Top-up files are consumed as a stream in load order. The composition is a sum
+over top-ups, so each micro-batch is composed like a table of its own, and its
+groups are appended to the result under the number of the batch. Nothing that
+was written is ever rewritten: a batch that stops half-way and is replayed
+appends the same groups again, and readers count each group of a batch once.
 """
 
 from __future__ import annotations
@@ -14,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlens.functions import denomination_band, period
-from towerlens.plans.common import cell_site_pairs, located_days
-from towerlens.plans.recharge import GROUP_COLUMNS, attribute_channels
-from towerlens.session import cut_lineage
+from towerlens.plans.recharge import GROUP_COLUMNS, recharge_composition
 from towerlens.sources import read_table
 
 STREAM_START, STREAM_END = "2026-08-01", "2027-01-31"
@@ -25,69 +20,39 @@ TOPUP_SCHEMA = ("event_date date, trx_date date, subscriber_id string, flag stri
                 "denom bigint, trx bigint, amount bigint")
 
 
-def composition_updates(topups: DataFrame, channels: DataFrame, locations: DataFrame, cells: DataFrame,
-                        start=STREAM_START, end=STREAM_END) -> DataFrame:
-    """The composition as a streaming aggregation over a stream of top-ups (static dimensions)."""
-    rows = topups.where(F.col("event_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    located = rows.join(located_days(locations, start, end), ["subscriber_id", "event_date"], "left")
-    sited = located.join(cell_site_pairs(cells, start, end), "cell_key", "left")
-    copies = F.coalesce(F.col("copies"), F.lit(1))
-    weighted = sited.select("trx_date", "flag", "upstream", denomination_band("denom").alias("denom_band"),
-                            "cell_key", "site_id", (F.col("trx") * copies).alias("trx"),
-                            (F.col("amount") * copies).alias("amount"))
-    attributed = attribute_channels(weighted, channels).withColumn("period", period("trx_date", "yyyy-MM"))
-    return attributed.groupBy(*GROUP_COLUMNS).agg(F.sum("trx").cast("long").alias("total_trx"),
-                                                  F.sum("amount").cast("long").alias("total_amount"))
+def append_batches(channels: DataFrame, locations: DataFrame, cells: DataFrame, output_path: str,
+                   start=STREAM_START, end=STREAM_END):
+    """foreachBatch function that appends the composition of a batch to the table at ``output_path``.
 
+    Only the location rows of the batch's load days are read.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        days = batch.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
+        near = locations.where(F.col("event_date").between(F.lit(days["first"]), F.lit(days["last"])))
+        (recharge_composition(batch, channels, near, cells, start, end).withColumn("batch", F.lit(batch_id))
+         .write.mode("append").parquet(output_path))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def merge_into(output_path: str):
-    """foreachBatch function replacing changed groups in the table at ``output_path``."""
-    keys = list(GROUP_COLUMNS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = cut_lineage(batch)
-        days = batch.select("trx_date").distinct()
-        if _exists(spark, output_path):
-            current = spark.read.parquet(output_path).join(days, "trx_date", "left_semi")
-            cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-            kept = current.join(batch.select(*keys), cond, "left_anti").select(*keys, "total_trx", "total_amount")
-            merged = kept.unionByName(batch.select(*keys, "total_trx", "total_amount"))
-        else:
-            merged = batch.select(*keys, "total_trx", "total_amount")
-        # Materialise before overwriting partitions that were just read.
-        merged = cut_lineage(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("trx_date").parquet(output_path))
-        batch.unpersist()
-
-    return merge
+    return append
 
 
 def run_composition_stream(spark: SparkSession, landing_dir: str, data_dir: str, checkpoint: str,
                            output_path: str, files_per_trigger: int = 1) -> DataFrame:
     """Consume every top-up file under ``landing_dir`` and return the resulting composition table.
 
-    The query uses ``checkpoint`` for its offsets and aggregation state;
-    rerunning with the same checkpoint continues from the last committed
-    batch.
+    The query uses ``checkpoint`` for its offsets; rerunning with the same
+    checkpoint and output continues from the last committed batch.
     """
     stream = (spark.readStream.schema(TOPUP_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
     static = [read_table(spark, data_dir, n) for n in ("channel_ref", "locations", "cell_ref")]
-    updates = composition_updates(stream, *static)
-    query = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(merge_into(output_path)).trigger(availableNow=True).start())
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(append_batches(*static, output_path)).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_composition(spark, output_path)
 
 
 def read_composition(spark: SparkSession, output_path: str) -> DataFrame:
-    table = spark.read.parquet(output_path)
-    return table.select(*[F.col(c) for c in GROUP_COLUMNS], "total_trx", "total_amount")
+    """The composition over all batches; what a replayed batch has appended twice counts once."""
+    totals = ("total_trx", "total_amount")
+    once = spark.read.parquet(output_path).groupBy("batch", *GROUP_COLUMNS).agg(*[F.max(t).alias(t) for t in totals])
+    return once.groupBy(*GROUP_COLUMNS).agg(*[F.sum(t).alias(t) for t in totals])
