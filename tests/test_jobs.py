@@ -6,8 +6,9 @@ import pytest
 
 from towerlens.operators import geo
 from towerlens.operators.stats import correlation_matrix, density
-from towerlens.plans.packages import site_package_features
+from towerlens.plans.packages import TEST_MONTH, TEST_PERIOD, site_package_features
 from towerlens.session import data_version, export_dir
+from towerlens.sources import read_table
 from towerlens.streaming.recharge_stream import append_batches, read_composition
 
 DAY = dt.date(2026, 12, 5)
@@ -33,6 +34,13 @@ def test_package_totals_count_a_purchase_once(spark, network):
     assert {(r.prod_trx, r.num_purchasers) for r in found.values()} == {(5, 3)}
 
 
+def test_a_month_does_not_depend_on_others(spark, data_root):
+    tables = [read_table(spark, f"{data_root}/sf0.001", n) for n in ("package_buys", "locations", "cell_ref")]
+    alone = site_package_features(*tables, *TEST_MONTH)
+    among = site_package_features(*tables).where(f"period = '{TEST_PERIOD}'")
+    assert alone.count() > 0 and alone.exceptAll(among).count() == 0 and among.exceptAll(alone).count() == 0
+
+
 def test_correlation_of_small_and_large_measures(spark):
     rows = spark.createDataFrame([(i * 1e-3, 1e9 * (i + i % 3), 0.1) for i in range(50)], "a double, b double, c double")
     found = {(r.col_a, r.col_b): r["corr"] for r in correlation_matrix(rows, ["a", "b", "c"]).collect()}

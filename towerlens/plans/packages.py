@@ -26,6 +26,7 @@ from towerlens.sources import read_table, scan_dates, write_monthly
 HISTORY_START, HISTORY_END = "2026-09-01", "2026-12-31"
 TRAIN_PERIODS = ("202609", "202610", "202611")
 TEST_PERIOD = "202612"
+TEST_MONTH = "2026-12-01", "2026-12-31"
 # Tenure segments too young to show repeat behaviour, and the acquisition package group.
 EXCLUDED_TENURE = ("A. 0-1 month", "B. 1-3 months")
 EXCLUDED_GROUP = "02. Starter"
@@ -239,9 +240,14 @@ def similar_sites_approx(vectors: DataFrame, tables: int = 6, bucket_rows: int =
                                             F.col("score").alias("similarity_score"))
 
 
-def _features(spark, data_dir):
+def _features(spark, data_dir, start=HISTORY_START, end=HISTORY_END):
     return cut_lineage(site_package_features(*[read_table(spark, data_dir, n)
-                                               for n in ("package_buys", "locations", "cell_ref")]))
+                                               for n in ("package_buys", "locations", "cell_ref")], start, end))
+
+
+def _test_month_features(spark, data_dir):
+    """Months do not depend on each other, so a job that needs one reads only that."""
+    return _features(spark, data_dir, *TEST_MONTH)
 
 
 _MODELS: dict = {}
@@ -290,15 +296,15 @@ def run_reorder_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_site_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return site_vectors(_features(spark, data_dir))
+    return site_vectors(_test_month_features(spark, data_dir))
 
 
 def run_similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similar_sites(site_vectors(_features(spark, data_dir)))
+    return similar_sites(site_vectors(_test_month_features(spark, data_dir)))
 
 
 def run_similar_sites_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similar_sites_approx(site_vectors(_features(spark, data_dir)))
+    return similar_sites_approx(site_vectors(_test_month_features(spark, data_dir)))
 
 
 def reorder_grid_search(training: DataFrame, folds: int = 2, seed: int = 42,
