@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from towerlens.operators.clean import fences, remove_outliers
 from towerlens.operators.models import classification_report, roc_auc, roc_curve
-from towerlens.operators.pairwise import cosine_best, nearest_neighbours, silhouette
+from towerlens.operators.pairwise import cosine_best, nearest_neighbours, silhouettes
 from towerlens.operators.relational import argmax_per_group
 from towerlens.operators.sampling import oversample, sample_exact, smallest_by_hash, split_exact
-from towerlens.operators.stats import box_stats, density, histogram
+from towerlens.operators.stats import box_stats, density, describe, exact_quantiles, histogram
 
 
 def test_quantile_fences(spark):
@@ -107,8 +107,39 @@ def test_neighbours_and_silhouette_match_brute_force(spark):
         a = d[i, own].sum() / (own.sum() - 1)
         b = d[i, ~own].mean()
         s.append((b - a) / max(a, b))
-    got = silhouette(df, "id", "vec", "c", block_rows=16).first()["silhouette"]
-    assert got == pytest.approx(float(np.mean(s)))
+    both = df.withColumn("one", F.lit(1))
+    got = {r["clustering"]: r["silhouette"] for r in silhouettes(both, "id", "vec", ["c", "one"], block_rows=16).collect()}
+    assert got == {"c": pytest.approx(float(np.mean(s))), "one": None}
+
+
+def test_neighbours_across_cells_match_brute_force(spark):
+    rng = np.random.default_rng(6)
+    pts = np.vstack([rng.normal(c, 1, (100, 3)) for c in (0, 5, 20)])
+    pts[7] = pts[150] = pts[3]
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(pts)], "id long, vec array<double>")
+    found = {}
+    for r in nearest_neighbours(df, "id", "vec", 4, block_rows=32, cell_rows=20).collect():
+        found.setdefault(r["id"], {})[r["rank"]] = r["distance"]
+    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    for i in range(len(pts)):
+        assert [found[i][r] for r in (1, 2, 3, 4)] == pytest.approx(np.sort(d[i])[:4])
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(7)
+    groups = {"wide": rng.normal(0, 1e6, 4001), "tied": rng.integers(0, 3, 3000).astype(float), None: np.array([2.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, v double").repartition(5)
+    probs = (0.0, 0.25, 0.5, 0.9, 1.0)
+    found = {r["g"]: (r["n"], r["q"]) for r in exact_quantiles(df, ["g"], probs, accuracy=50).collect()}
+    assert found == {g: (len(vs), pytest.approx(np.quantile(vs, probs))) for g, vs in groups.items()}
+
+
+def test_describe_of_missing_values(spark):
+    df = spark.createDataFrame([(1.0, None), (float("nan"), None), (4.0, None)], "a double, b double")
+    rows = {r["measure"]: r for r in describe(df, ["a", "b"]).collect()}
+    assert (rows["a"]["count"], rows["a"]["p25"], rows["a"]["p50"], rows["a"]["max"]) == (2, 1.75, 2.5, 4.0)
+    assert (rows["b"]["count"], rows["b"]["p50"], rows["b"]["std"]) == (0, None, None)
 
 
 def test_histogram_and_box_stats(spark):

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from towerlens.operators.relational import with_constants
+
 
 def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
@@ -64,16 +66,14 @@ def remove_outliers(df: DataFrame, cols: Sequence[str], lo: float = 0.25, hi: fl
                     k: float = 1.5) -> DataFrame:
     """Drop a row if any column lies strictly outside its fences ``[q_lo - k*IQR, q_hi + k*IQR]``.
 
-    The fences are one scalar subquery over the same input, so the whole
-    step stays one lazy plan; a missing value is never an outlier.
+    The fences are one broadcast row, so the whole step stays one lazy plan;
+    a missing value is never an outlier.
     """
-    f = fences(df, cols, lo, hi, k)
-    bounds = f.select(F.struct(*[F.col(x) for x in f.columns]).alias("b")).scalar()
     outside = None
     for c in cols:
-        cond = (F.col(c) < bounds[f"{c}_lower"]) | (F.col(c) > bounds[f"{c}_upper"])
+        cond = (F.col(c) < F.col(f"__fences.{c}_lower")) | (F.col(c) > F.col(f"__fences.{c}_upper"))
         outside = cond if outside is None else outside | cond
-    return drop_matching(df, outside)
+    return drop_matching(with_constants(df, fences(df, cols, lo, hi, k), "__fences"), outside).drop("__fences")
 
 
 def recode_values(df: DataFrame, col: str, mapping: Mapping) -> DataFrame:

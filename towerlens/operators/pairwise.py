@@ -11,17 +11,21 @@ times on each side, as in a blocked matrix product.
 
 from __future__ import annotations
 
-import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerlens.session import cut_lineage
+
 DEFAULT_BLOCK_ROWS = 4096
+# Rows to a cell of the neighbour search, and most cells it has; their pivots are held in every task.
+CELL_ROWS = 2048
+MAX_PIVOTS = 4096
 
 # The block functions run in Python workers; ship this module's code with
 # them so that executors do not need the package installed.
@@ -85,11 +89,13 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def cosine_best(df: DataFrame, id_col: str, vec_col: str, block_rows: int = DEFAULT_BLOCK_ROWS,
-                decimals: int = 12) -> DataFrame:
+                decimals: int = 12, right: DataFrame | None = None, group_col: str | None = None) -> DataFrame:
     """For each id, the other id with the highest cosine similarity (ties: smallest id).
 
-    A zero vector has similarity 0 with everything. Scores are compared
-    after rounding to ``decimals`` places so that equal vectors tie exactly.
+    Others come from ``right`` (``df`` by default) and, with ``group_col``,
+    from the same group only. A zero vector has similarity 0 with everything.
+    Scores are compared after rounding to ``decimals`` places so that equal
+    vectors tie exactly.
     """
     def best(l: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if len(l) == 0 or len(r) == 0:
@@ -110,16 +116,29 @@ def cosine_best(df: DataFrame, id_col: str, vec_col: str, block_rows: int = DEFA
         return pd.DataFrame({"id": lid[keep], "other": rid[pick][keep],
                              "score": s[np.arange(len(lid)), pick][keep]})
 
-    cands = blocked_pairs(df.select(id_col, vec_col), id_col, best,
-                          "id string, other string, score double", block_rows)
+    cols = [c for c in (id_col, vec_col, group_col) if c]
+    cands = blocked_pairs(df.select(*cols), id_col, best, "id string, other string, score double", block_rows,
+                          right if right is None else right.select(*cols), group_col)
     chosen = F.min(F.struct(-F.round(F.col("score"), decimals), F.col("other"), F.col("score")))
     return cands.groupBy("id").agg(chosen.alias("m")).select(
         F.col("id"), F.col("m.other").alias("other"), F.col("m.score").alias("score"))
 
 
+def _pivot_distances(vectors: pd.Series, pivots: np.ndarray) -> np.ndarray:
+    rows = np.reshape(vectors.tolist(), (-1, pivots.shape[1])).astype(float)
+    return np.stack([np.linalg.norm(rows - p, axis=1) for p in pivots], axis=1)
+
+
 def nearest_neighbours(df: DataFrame, id_col: str, vec_col: str, k: int,
-                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The ``k`` nearest other rows by Euclidean distance: (id, neighbour, distance, rank)."""
+                       block_rows: int = DEFAULT_BLOCK_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """The ``k`` nearest other rows by Euclidean distance: (id, neighbour, distance, rank).
+
+    Rows belong to the cell of their nearest pivot, a row drawn by hash. Their
+    own cell gives ``k`` neighbours to begin with; of the other cells, only
+    those are searched that can hold a nearer one by the triangle inequality.
+    There are about ``cell_rows`` rows to a cell, and at most ``MAX_PIVOTS``
+    cells. ``df`` is read several times.
+    """
     def top(l: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if len(l) == 0 or len(r) == 0:
             return empty_frame(id=l[id_col].dtype, neighbour=r[id_col].dtype, distance=float)
@@ -127,55 +146,92 @@ def nearest_neighbours(df: DataFrame, id_col: str, vec_col: str, k: int,
         d = _distances(a, b)
         lid, rid = l[id_col].to_numpy(), r[id_col].to_numpy()
         d[lid[:, None] == rid[None, :]] = np.inf
-        kk = min(k, len(rid))
-        idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(len(lid)), kk)
+        idx = np.argsort(d, axis=1, kind="stable")[:, :min(k, len(rid))]
+        rows = np.repeat(np.arange(len(lid)), idx.shape[1])
         cols = idx.ravel()
-        dist = d[rows, cols]
-        keep = np.isfinite(dist)
-        return pd.DataFrame({"id": lid[rows][keep], "neighbour": rid[cols][keep], "distance": dist[keep]})
+        keep = np.isfinite(d[rows, cols])
+        rows, cols = rows[keep], cols[keep]
+        return pd.DataFrame({"id": lid[rows], "neighbour": rid[cols], "distance": np.linalg.norm(a[rows] - b[cols], axis=1)})
 
     id_type = dict(df.dtypes)[id_col]
-    cands = blocked_pairs(df.select(id_col, vec_col), id_col, top,
-                          f"id {id_type}, neighbour {id_type}, distance double", block_rows)
-    from pyspark.sql import Window
+    schema = f"id {id_type}, neighbour {id_type}, distance double"
+    rows = df.select(id_col, vec_col)
+    n_cells = max(1, min(MAX_PIVOTS, rows.count() // cell_rows))
+    if n_cells == 1:
+        return _nearest(blocked_pairs(rows, id_col, top, schema, block_rows), k)
+    drawn = rows.orderBy(F.xxhash64(id_col), id_col).limit(n_cells).collect()
+    pivots = np.unique(np.array([r[vec_col] for r in drawn], dtype=float), axis=0)
+
+    @F.pandas_udf("cell int, away double")
+    def home(vectors: pd.Series) -> pd.DataFrame:
+        away = _pivot_distances(vectors, pivots)
+        return pd.DataFrame({"cell": away.argmin(1).astype("int32"), "away": away.min(1)})
+
+    placed = cut_lineage(rows.withColumn("__home", home(vec_col)).select(
+        id_col, vec_col, F.col("__home.cell").alias("__cell"), F.col("__home.away").alias("__away")))
+    radii = np.full(len(pivots), -np.inf)
+    for r in placed.groupBy("__cell").agg(F.max("__away").alias("radius")).collect():
+        radii[r["__cell"]] = r["radius"]
+
+    @F.pandas_udf("array<int>")
+    def others(vectors: pd.Series, cells: pd.Series, reach: pd.Series) -> pd.Series:
+        away = _pivot_distances(vectors, pivots)
+        own = cells.to_numpy()
+        # Rows of another cell are within its radius, and nearer to its pivot than to this row's.
+        least = np.maximum(away - radii, (away - away[np.arange(len(own)), own][:, None]) / 2)
+        near = least <= reach.fillna(np.inf).to_numpy()[:, None] * (1 + 1e-9) + 1e-9
+        near[:, np.isneginf(radii)] = False
+        near[np.arange(len(own)), own] = False
+        return pd.Series([np.flatnonzero(x).astype("int32") for x in near])
+
+    members = placed.select(id_col, vec_col, "__cell")
+    first = cut_lineage(_nearest(blocked_pairs(members, id_col, top, schema, block_rows, group_col="__cell"), k))
+    reach = first.where(F.col("rank") == k).select(F.col("id").alias(id_col), F.col("distance").alias("__reach"))
+    visits = (placed.join(reach, id_col, "left")
+              .select(id_col, vec_col, F.explode(others(vec_col, "__cell", "__reach")).alias("__cell")))
+    more = blocked_pairs(cut_lineage(visits), id_col, top, schema, block_rows, members, "__cell")
+    return _nearest(first.drop("rank").unionByName(more), k)
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("id").orderBy("distance", "neighbour")
-    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def silhouette(df: DataFrame, id_col: str, vec_col: str, label_col: str,
-               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Mean Euclidean silhouette of the labelled rows (one-row frame, column ``silhouette``).
+def silhouettes(df: DataFrame, id_col: str, vec_col: str, label_cols: Sequence[str],
+                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Mean Euclidean silhouette of each clustering in ``label_cols``: (clustering, silhouette).
 
     Each block pair yields, per row, the sum and count of distances to every
-    label of the other block; the sums are then added up per (row, label).
-    A row alone in its cluster scores 0; NULL with fewer than two labels.
+    label of the other block; the sums are then added up per (row, label). All
+    clusterings share the distances. A row alone in its cluster scores 0; NULL
+    with fewer than two labels.
     """
     def sums(l: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if len(l) == 0 or len(r) == 0:
-            return empty_frame(id=l[id_col].dtype, label=l[label_col].dtype, other_label=r[label_col].dtype, dist=float, n="int64")
-        a, b = _matrix(l, vec_col), _matrix(r, vec_col)
-        d = _distances(a, b)
-        lab = r[label_col].to_numpy()
+            return empty_frame(id=l[id_col].dtype, clustering=object, label="int32", other_label="int32", dist=float, n="int64")
+        d = _distances(_matrix(l, vec_col), _matrix(r, vec_col))
         out = []
-        for v in np.unique(lab):
-            m = lab == v
-            out.append(pd.DataFrame({"id": l[id_col].to_numpy(), "label": l[label_col].to_numpy(),
-                                     "other_label": v, "dist": d[:, m].sum(axis=1), "n": int(m.sum())}))
+        for name in label_cols:
+            labels, code = np.unique(r[name].to_numpy(), return_inverse=True)
+            member = np.eye(len(labels))[code]
+            out.append(pd.DataFrame({
+                "id": np.repeat(l[id_col].to_numpy(), len(labels)), "clustering": name,
+                "label": np.repeat(l[name].to_numpy(), len(labels)), "other_label": np.tile(labels, len(l)),
+                "dist": (d @ member).ravel(), "n": np.tile(member.sum(0).astype("int64"), len(l))}))
         return pd.concat(out, ignore_index=True)
 
-    id_type = dict(df.dtypes)[id_col]
-    lab_type = dict(df.dtypes)[label_col]
-    parts = blocked_pairs(df.select(id_col, vec_col, label_col), id_col, sums,
-                          f"id {id_type}, label {lab_type}, other_label {lab_type}, dist double, n long",
+    parts = blocked_pairs(df.select(id_col, vec_col, *label_cols), id_col, sums,
+                          f"id {dict(df.dtypes)[id_col]}, clustering string, label int, other_label int, dist double, n long",
                           block_rows)
-    per = parts.groupBy("id", "label", "other_label").agg(F.sum("dist").alias("dist"), F.sum("n").alias("n"))
+    per = (parts.groupBy("clustering", "id", "label", "other_label")
+           .agg(F.sum("dist").alias("dist"), F.sum("n").alias("n")))
     own = F.col("other_label") == F.col("label")
-    point = per.groupBy("id").agg(
+    point = per.groupBy("clustering", "id").agg(
         F.max(F.when(own, F.col("n"))).alias("own_n"),
         F.max(F.when(own, F.col("dist"))).alias("own_dist"),
         F.min(F.when(~own, F.col("dist") / F.col("n"))).alias("b"))
-    a = F.col("own_dist") / (F.col("own_n") - 1)
+    a = F.try_divide("own_dist", F.col("own_n") - 1)
     s = F.when(F.col("own_n") <= 1, F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))), F.lit(0.0)))
-    return point.agg(F.when(F.count_if(F.col("b").isNotNull()) > 0, F.avg(s)).alias("silhouette"))
+    return point.groupBy("clustering").agg(F.when(F.count_if(F.col("b").isNotNull()) > 0, F.avg(s)).alias("silhouette"))

@@ -80,3 +80,8 @@ def dedupe(df: DataFrame, cols: Sequence[str], order: Sequence[str]) -> DataFram
     first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order]))
     out = df.groupBy(*cols).agg(first.alias("__first"))
     return out.select(*[F.col(f"__first.{c}").alias(c) if c in rest else F.col(c) for c in df.columns])
+
+
+def with_constants(df: DataFrame, constants: DataFrame, name: str) -> DataFrame:
+    """``df`` with the one row of ``constants`` as the struct column ``name`` of every row."""
+    return df.join(F.broadcast(constants.select(F.struct(*constants.columns).alias(name))), F.lit(True))

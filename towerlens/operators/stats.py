@@ -16,10 +16,12 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
+from towerlens.session import cut_lineage
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -29,6 +31,55 @@ def _num(c: str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+def _long(df: DataFrame, cols: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
+    """One row (``by``, ``name``, ``v``) per present value of ``cols``."""
+    values = F.array(*[F.struct(F.lit(c).alias(name), _num(c).alias("v")) for c in cols])
+    return df.select(*by, F.inline(values)).where(F.col("v").isNotNull())
+
+
+def _match(keys: Sequence[str], left: str, right: str) -> list[Column]:
+    return [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
+    """Linearly interpolated quantiles of the double column ``v`` per group: ``keys``, ``n`` and the array ``q``.
+
+    An approximate sketch cuts the values of each group into parts that are
+    narrow around the wanted quantiles. The counts of the parts tell exactly
+    which of them hold the wanted ranks, and only these are put in order, each
+    by itself; so no task needs all values of a group. ``values`` has no
+    missing ``v`` and is read three times.
+    """
+    keys = list(keys)
+    edges = sorted({min(1.0, max(0.0, p + side / accuracy)) for p in probs for side in (-2, 2)})
+    cuts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", edges, accuracy).alias("cuts"))
+    part = sum((F.col("v") > F.col("cuts")[i]).cast("int") for i in range(len(edges)))
+    # Small tables here have at most groups x parts rows.
+    placed = (values.alias("a").join(F.broadcast(cuts.alias("b")), _match(keys, "a", "b"))
+              .select("a.*", "n", part.alias("part")))
+    place = lambda p: F.lit(float(p)) * (F.col("n") - 1)
+    ranks = F.array_distinct(F.array(*[side(place(p)) for p in probs for side in (F.floor, F.ceil)]))
+    end = F.sum("size").over(Window.partitionBy(*keys).orderBy("part"))
+    wanted = (placed.groupBy(*keys, "n", "part").agg(F.count(F.lit(1)).alias("size"))
+              .withColumn("start", end - F.col("size"))
+              .withColumn("ranks", F.filter(ranks, lambda r: (r >= F.col("start")) & (r < F.col("start") + F.col("size"))))
+              .where(F.size("ranks") > 0).drop("n", "size"))
+    copies = (placed.alias("a").join(F.broadcast(wanted.alias("b")), _match([*keys, "part"], "a", "b"))
+              .select("a.*", "b.start", "b.ranks")
+              .groupBy(*keys, "n", "part", "start", "ranks", "v").agg(F.count(F.lit(1)).alias("copies")))
+    after = F.col("start") + F.sum("copies").over(Window.partitionBy(*keys, "part").orderBy("v"))
+    found = (copies.withColumn("after", after)
+             .withColumn("rank", F.explode(F.filter("ranks", lambda r: (r < F.col("after")) & (r >= F.col("after") - F.col("copies")))))
+             .groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at")))
+
+    def quantile(p: float) -> Column:
+        low, high = F.floor(place(p)), F.ceil(place(p))
+        a, b = F.col("at")[low], F.col("at")[high]
+        return F.when(low == high, a).otherwise((high - place(p)) * a + (place(p) - low) * b)
+
+    return found.select(*keys, "n", F.array(*map(quantile, probs)).alias("q"))
+
+
 def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
              probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column (and group).
@@ -41,16 +92,18 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
         x = _num(c)
         aggs.append(F.struct(
             F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"),
-            F.percentile(x, F.array(*[F.lit(p) for p in probs])).alias("q"),
-            F.max(x).alias("max")).alias(c))
+            F.min(x).alias("min"), F.max(x).alias("max")).alias(c))
     wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("s")) for c in cols])
-    long = wide.select(*by, F.inline(rows))
+    keys = [*by, "measure"]
+    quantiles = exact_quantiles(_long(df, cols, by, "measure"), keys, probs)
+    # One row per group and column on both sides.
+    long = (wide.select(*by, F.inline(rows)).alias("a")
+            .join(F.broadcast(quantiles.alias("b")), _match(keys, "a", "b"), "left").select("a.*", "b.q"))
     names = [f"p{int(round(p * 100))}" for p in probs]
-    return long.select(*by, "measure", F.col("s.count").alias("count"), F.col("s.mean").alias("mean"),
+    return long.select(*keys, F.col("s.count").alias("count"), F.col("s.mean").alias("mean"),
                        F.col("s.std").alias("std"), F.col("s.min").alias("min"),
-                       *[F.col("s.q")[i].alias(n) for i, n in enumerate(names)],
+                       *[F.col("q")[i].alias(n) for i, n in enumerate(names)],
                        F.col("s.max").alias("max"))
 
 
@@ -102,7 +155,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     d = len(cols)
-    values = df.select(*[_num(c).alias(c) for c in cols])
+    values = cut_lineage(df.select(*[_num(c).alias(c) for c in cols]))
     means = values.agg(*[F.avg(c).alias(c) for c in cols]).first()
     shift = np.array([means[c] if means[c] is not None else 0.0 for c in cols])
     partial = values.mapInPandas(lambda it: _moment_sums(it, d, shift), "kind string, v array<double>")
@@ -159,12 +212,9 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: flo
     per group and is joined back on the group keys.
     """
     by = list(by)
-    long = df.select(*by, F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), _num(c).alias("v"))
-                                                for c in cols]))).where(F.col("v").isNotNull())
+    long = _long(df, cols, by, "feature")
     keys = [*by, "feature"]
-    q = long.groupBy(*keys).agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.count(F.lit(1)).alias("n"))
+    q = cut_lineage(exact_quantiles(long, keys, (0.25, 0.5, 0.75)))
     q = q.select(*keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3"))
     q = q.withColumns({"lower": F.col("q1") - k * (F.col("q3") - F.col("q1")),

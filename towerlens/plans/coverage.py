@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from towerlens.operators import geo
 from towerlens.operators.clean import fill_missing, remove_outliers, valid_coordinates
 from towerlens.operators.models import kmeans_labels
-from towerlens.operators.pairwise import silhouette
-from towerlens.operators.relational import argmax_per_group
+from towerlens.operators.pairwise import silhouettes
+from towerlens.operators.relational import argmax_per_group, with_constants
 from towerlens.operators.stats import box_stats, correlation_matrix, density, describe
 from towerlens.plans import outlets as outlet_plans
 from towerlens.plans import recharge as recharge_plans
@@ -149,7 +149,7 @@ def decision_matrix(master: DataFrame, optimum: DataFrame, people_per_outlet: fl
     down = ("market_share", "rech_traditional_prop")
     qs = rows.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c)
                     for c in (*up, *down)])
-    q = qs.select(F.struct(*[F.col(c) for c in (*up, *down)]).alias("q")).scalar()
+    rows, q = with_constants(rows, qs, "__quartiles"), F.col("__quartiles")
     score = None
     for c in up:
         s = quartile_score(c, [q[c][0], q[c][1], q[c][2]])
@@ -165,24 +165,28 @@ def decision_matrix(master: DataFrame, optimum: DataFrame, people_per_outlet: fl
 def cluster_sweep(rows: DataFrame, cols, ks_inertia, ks_silhouette, seed: int = 42,
                   sample: DataFrame | None = None, id_col: str = "row_id") -> DataFrame:
     """Inertia of a seeded k-means per k (k = 1 exactly: n times the total population variance) and
-    the mean Euclidean silhouette of its labels over ``sample`` (all rows by default)."""
+    the mean Euclidean silhouette of its labels over ``sample`` (all rows by default).
+
+    Distances between rows are computed once for all clusterings.
+    """
     spark = rows.sparkSession
     cols = list(cols)
     base = rows.agg(*[(F.var_pop(c) * F.count(F.lit(1))).alias(c) for c in cols]).first()
-    out = []
-    for k in sorted(set(ks_inertia) | set(ks_silhouette)):
-        if k == 1:
-            out.append((1, float(sum(base[c] or 0.0 for c in cols)), None))
-            continue
-        labelled, _, cost = kmeans_labels(rows, cols, k, seed)
-        sil = None
-        if k in ks_silhouette:
-            target = labelled if sample is None else labelled.join(sample.select(id_col), id_col, "left_semi")
-            vec = target.select(id_col, F.array(*[F.col(c).cast("double") for c in cols]).alias("vec"), "cluster")
-            sil = silhouette(vec, id_col, "vec", "cluster").first()["silhouette"]
-        out.append((k, cost if k in ks_inertia else None, sil))
+    costs, labelled = {1: float(sum(base[c] or 0.0 for c in cols))}, rows
+    ks = sorted(set(ks_inertia) | set(ks_silhouette))
+    for k in ks:
+        if k > 1:
+            labelled, _, costs[k] = kmeans_labels(labelled, cols, k, seed)
+            labelled = labelled.withColumnRenamed("cluster", f"__k{k}")
+    if sample is not None:
+        labelled = labelled.join(sample.select(id_col), id_col, "left_semi")
+    clusterings = [f"__k{k}" for k in ks_silhouette if k > 1]
+    vectors = labelled.select(id_col, F.array(*[F.col(c).cast("double") for c in cols]).alias("vec"), *clusterings)
+    scores = {r["clustering"]: r["silhouette"]
+              for r in silhouettes(cut_lineage(vectors), id_col, "vec", clusterings).collect()}
     # One row per k: the sweep's summary, computed by the jobs above.
-    return spark.createDataFrame(out, "k int, inertia double, silhouette double")
+    return spark.createDataFrame([(k, costs[k] if k in ks_inertia else None, scores.get(f"__k{k}")) for k in ks],
+                                 "k int, inertia double, silhouette double")
 
 
 def _sites(spark, data_dir):

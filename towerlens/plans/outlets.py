@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from towerlens.functions import month_window, normalize_phone
 from towerlens.operators.clean import fences, remove_outliers
-from towerlens.operators.relational import argmax_per_group
+from towerlens.operators.relational import argmax_per_group, with_constants
 from towerlens.plans.common import site_profile
 from towerlens.session import cut_lineage, export_dir
 from towerlens.sources import latest_snapshot, read_table, scan_dates, write_monthly
@@ -124,10 +124,11 @@ def activity_outlier_fences(activity: DataFrame, lo: float = 0.25, hi: float = 0
                             k: float = 1.5) -> DataFrame:
     """Fences of each activity measure over the modelled rows, with the number of rows outside."""
     rows = modelled_rows(with_avg_rev(activity))
-    f = fences(rows, ACTIVITY_MEASURES, lo, hi, k)
-    b = f.select(F.struct(*[F.col(x) for x in f.columns]).alias("b")).scalar()
-    counts = rows.agg(*[F.count_if((F.col(m) < b[f"{m}_lower"]) | (F.col(m) > b[f"{m}_upper"])).alias(m)
-                        for m in ACTIVITY_MEASURES])
+    b = F.col("b")
+    fenced = with_constants(rows, fences(rows, ACTIVITY_MEASURES, lo, hi, k), "b")
+    counts = fenced.agg(F.first("b").alias("b"),
+                        *[F.count_if((F.col(m) < b[f"{m}_lower"]) | (F.col(m) > b[f"{m}_upper"])).alias(m)
+                          for m in ACTIVITY_MEASURES])
     entries = F.array(*[F.struct(F.lit(m).alias("measure"), b[f"{m}_qlo"].alias("q_lo"),
                                  b[f"{m}_qhi"].alias("q_hi"), b[f"{m}_lower"].alias("lower"),
                                  b[f"{m}_upper"].alias("upper"), F.col(m).cast("long").alias("outliers"))
@@ -199,8 +200,13 @@ def _tables(spark, data_dir):
             ("site_ref", "pos_points", "outlet_txns", "reseller_tokens", "dealer_numbers", "cell_ref")]
 
 
+def _activity_table(spark, data_dir):
+    """Activity per site, computed once for the jobs that use it several times."""
+    return cut_lineage(site_outlet_activity(*_tables(spark, data_dir)))
+
+
 def run_site_outlet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity = cut_lineage(site_outlet_activity(*_tables(spark, data_dir)))
+    activity = _activity_table(spark, data_dir)
     label = month_window(DEFAULT_AS_OF, 1, 1)[0].strftime("%Y%m")
     write_monthly(activity, export_dir(spark, "site_activity"), "site_activity", label)
     return activity
@@ -211,15 +217,15 @@ def run_site_outlet_activity_history(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_optimum_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return optimum_outlets(site_outlet_activity(*_tables(spark, data_dir)))
+    return optimum_outlets(_activity_table(spark, data_dir))
 
 
 def run_activity_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity_outlier_fences(site_outlet_activity(*_tables(spark, data_dir)))
+    return activity_outlier_fences(_activity_table(spark, data_dir))
 
 
 def run_categorize_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return categorize_sites(optimum_outlets(site_outlet_activity(*_tables(spark, data_dir))))
+    return categorize_sites(optimum_outlets(_activity_table(spark, data_dir)))
 
 
 def run_optimum_outlet_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

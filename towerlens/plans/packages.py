@@ -9,14 +9,18 @@ described by their assortment to find the most similar site.
 
 from __future__ import annotations
 
-import math
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
+import numpy as np
+import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlens.functions import category_label, cell_key, is_valid_key, period, price_band, repeat_count, strip_spaces
 from towerlens.operators.models import confusion_counts, fit_boosted, roc_auc, roc_curve
-from towerlens.operators.pairwise import blocked_pairs, cosine_best, empty_frame
+from towerlens.operators.pairwise import cosine_best
 from towerlens.operators.relational import top_k_per_group
 from towerlens.operators.sampling import oversample
 from towerlens.plans.lapse import LapseModel, best_round, round_aucs
@@ -109,15 +113,21 @@ def train_reorder_model(training: DataFrame, held_out: DataFrame, max_rounds: in
                         seed: int = 42, **params) -> LapseModel:
     """Boosted trees, cut off at the round with the best AUC on ``held_out``.
 
-    The search for it ends when ``patience`` rounds bring no improvement.
+    The search for it ends when ``patience`` rounds bring no improvement. A
+    longer fit begins with the same trees as a shorter one, so the number of
+    rounds is doubled only as long as the search has not ended.
     """
-    settings = dict(maxIter=max_rounds, maxDepth=6, stepSize=0.3, seed=seed) | params
-    pipeline = fit_boosted(training, MODEL_INPUTS, "reordered", **settings)
-    grown = len(pipeline.stages[-1].trees)
-    model = LapseModel(pipeline, grown, [])
-    model.round_auc = round_aucs(model, held_out, grown, "reordered")
-    model.rounds = best_round(model.round_auc, patience)
-    return model
+    settings = dict(maxDepth=6, stepSize=0.3, seed=seed) | params
+    rounds = min(max_rounds, 2 * patience)
+    while True:
+        pipeline = fit_boosted(training, MODEL_INPUTS, "reordered", maxIter=rounds, **settings)
+        grown = len(pipeline.stages[-1].trees)
+        model = LapseModel(pipeline, grown, [])
+        model.round_auc = round_aucs(model, held_out, range(1, grown + 1), "reordered")
+        model.rounds = best_round(model.round_auc, patience)
+        if model.rounds + patience <= grown or rounds == max_rounds:
+            return model
+        rounds = min(max_rounds, 2 * rounds)
 
 
 def score_period(model: LapseModel, features: DataFrame, test_period: str = TEST_PERIOD) -> DataFrame:
@@ -176,68 +186,53 @@ def similar_sites(vectors: DataFrame) -> DataFrame:
                        F.col("score").alias("similarity_score"))
 
 
-def similar_sites_approx(vectors: DataFrame, tables: int = 6, bucket_rows: int = 256, seed: int = 7,
-                         block_rows: int = 2048) -> DataFrame:
-    """Approximate most similar site with random-hyperplane hashing.
+def assortment_slices(sites: DataFrame, tables: int = 6, slice_rows: int = 256, seed: int = 7) -> DataFrame:
+    """``sites`` (site_id, vec) once per hash table, with the ``bucket`` they fall in.
 
-    Each of ``tables`` hash tables sends a site to a bucket by the signs of
-    its vector against random hyperplanes (about ``bucket_rows`` sites per
-    bucket); sites are compared only inside their buckets, hot buckets being
-    split into blocks. Sites that met no other site in any table are
-    compared with all sites, so every site gets an exact score for the
-    neighbour it reports.
+    Each table projects the vectors, scaled to length 1, on a random direction
+    and cuts the projections into slices of about ``slice_rows`` sites. Similar
+    vectors have similar projections, and slices stay even also where all
+    vectors point nearly the same way.
     """
-    wide = cut_lineage(vectors_wide(vectors))
-    n = wide.count()
-    bits = max(1, int(math.ceil(math.log2(max(2, n / bucket_rows)))))
-    dim = wide.select(F.size("vec")).first()[0] if n else 0
-
-    def hyperplane(t, b, j):
-        return F.xxhash64(F.lit(seed), F.lit(t), F.lit(b), F.lit(j)).cast("double") / float(2 ** 63)
-
-    def code(t):
-        out = F.lit(0).cast("long")
-        for b in range(bits):
-            proj = F.aggregate(F.zip_with(F.col("vec"), F.sequence(F.lit(0), F.lit(dim - 1)),
-                                          lambda v, j: v * (F.xxhash64(F.lit(seed), F.lit(t), F.lit(b), j)
-                                                            .cast("double") / float(2 ** 63))),
-                               F.lit(0.0), lambda acc, x: acc + x)
-            out = out * 2 + F.when(proj >= 0, 1).otherwise(0)
-        return F.concat_ws(":", F.lit(t), out.cast("string"))
-
-    def best(l, r):
-        import numpy as np
-        import pandas as pd
-        if len(l) == 0 or len(r) == 0:
-            return empty_frame(id=object, other=object, score=float)
-        a = np.vstack([np.asarray(v, float) for v in l["vec"]])
-        b = np.vstack([np.asarray(v, float) for v in r["vec"]])
-        den = np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            s = np.where(den > 0, (a @ b.T) / np.where(den > 0, den, 1.0), 0.0)
-        lid, rid = l["site_id"].to_numpy(), r["site_id"].to_numpy()
-        key = s.copy()
-        key[lid[:, None] == rid[None, :]] = -np.inf
-        pick = np.argmax(key, axis=1)
-        ok = np.isfinite(key[np.arange(len(lid)), pick])
-        return pd.DataFrame({"id": lid[ok], "other": rid[pick][ok], "score": s[np.arange(len(lid)), pick][ok]})
-
-    hashed = None
-    for t in range(tables):
-        part = wide.select("site_id", "vec", code(t).alias("bucket"))
-        hashed = part if hashed is None else hashed.unionByName(part)
-    found = blocked_pairs(hashed, "site_id", best, "id string, other string, score double", block_rows,
-                          group_col="bucket")
-    chosen = F.min(F.struct(-F.col("score"), F.col("other"), F.col("score")))
-    found = found.groupBy("id").agg(chosen.alias("m")).select("id", F.col("m.other").alias("other"),
-                                                               F.col("m.score").alias("score"))
-    found = cut_lineage(found)
-    lonely = wide.join(found.select(F.col("id").alias("site_id")), "site_id", "left_anti")
-    rescue = blocked_pairs(lonely, "site_id", best, "id string, other string, score double", block_rows, right=wide)
-    rescue = rescue.groupBy("id").agg(chosen.alias("m")).select("id", F.col("m.other").alias("other"),
-                                                                 F.col("m.score").alias("score"))
-    return found.unionByName(rescue).select(F.col("id").alias("site_id"), F.col("other").alias("most_similar_site"),
-                                            F.col("score").alias("similarity_score"))
+    n = sites.count()
+    slices = max(1, n // slice_rows)
+    tables = tables if slices > 1 else 1
+    size = sites.select(F.size("vec")).first()[0] if n else 1
+    directions = np.random.default_rng(seed).standard_normal((size, tables))
+
+    @F.pandas_udf("array<double>")
+    def project(vectors: pd.Series) -> pd.Series:
+        x = np.reshape(vectors.tolist(), (-1, size)).astype(float)
+        length = np.linalg.norm(x, axis=1, keepdims=True)
+        return pd.Series(list(x @ directions / np.where(length > 0, length, 1.0)))
+
+    placed = cut_lineage(sites.select("site_id", "vec", project("vec").alias("at")))
+    edges = [i / slices for i in range(1, slices)]
+    cuts = [[]] * tables
+    if edges:
+        cuts = placed.agg(*[F.percentile_approx(F.col("at")[t], edges, 10_000) for t in range(tables)]).first()
+
+    @F.pandas_udf("array<string>")
+    def buckets(at: pd.Series) -> pd.Series:
+        x = np.reshape(at.tolist(), (-1, tables))
+        found = [np.searchsorted(np.array(c, dtype=float), x[:, t]) for t, c in enumerate(cuts)]
+        return pd.Series([[f"{t}:{i}" for t, i in enumerate(row)] for row in zip(*found)])
+
+    return placed.select("site_id", "vec", F.explode(buckets("at")).alias("bucket"))
+
+
+def similar_sites_approx(vectors: DataFrame, tables: int = 6, slice_rows: int = 256, seed: int = 7) -> DataFrame:
+    """Approximate most similar site, searched only among sites of the same :func:`assortment_slices`.
+
+    Sites that met no other site in any table are compared with all sites.
+    Scores are exact for the neighbour that is reported.
+    """
+    sites = cut_lineage(vectors_wide(vectors))
+    met = cosine_best(assortment_slices(sites, tables, slice_rows, seed), "site_id", "vec", group_col="bucket")
+    met = cut_lineage(met)
+    alone = sites.join(met.select(F.col("id").alias("site_id")), "site_id", "left_anti")
+    return met.unionByName(cosine_best(alone, "site_id", "vec", right=sites)).select(
+        F.col("id").alias("site_id"), F.col("other").alias("most_similar_site"), F.col("score").alias("similarity_score"))
 
 
 def _features(spark, data_dir, start=HISTORY_START, end=HISTORY_END):
@@ -307,42 +302,35 @@ def run_similar_sites_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sites_approx(site_vectors(_test_month_features(spark, data_dir)))
 
 
-def reorder_grid_search(training: DataFrame, folds: int = 2, seed: int = 42,
-                        rates=(0.05, 0.1, 0.3), depths=(3, 5, 7), rounds=(10, 20, 40), parallelism: int = 4) -> DataFrame:
-    """Cross-validated AUC of 27 (learning rate, depth, rounds) combinations of the reorder model.
+def reorder_grid_search(training: DataFrame, folds: int = 2, seed: int = 42, rates=(0.02, 0.05, 0.1), depths=(2, 3, 5),
+                        rounds=(20, 40, 60), parallelism: int = 4) -> DataFrame:
+    """Mean AUC over ``folds`` of every combination of learning rate, depth and number of rounds.
 
-    Folds come from a seeded hash of the row key, so within each label the
-    rows spread evenly over the folds without any global ordering; MLlib's
-    CrossValidator fits the grid in parallel and reports the mean AUC per
-    combination.
+    Each tree sees half of the rows and each split a quarter of the columns.
+    The largest number of rounds is grown once per rate, depth and fold;
+    smaller ones are judged by the first trees of the same model. Folds come
+    from a seeded hash of the row key, so that copies of a row share a fold.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import SQLTransformer, VectorAssembler
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
     keys = ["period", "site_id", *PACKAGE_KEYS]
-    fold = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(folds)).cast("int")
-    data = training.withColumn("__fold", fold).withColumn(
-        "reordered", F.col("reordered").cast("double"))
-    filled = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), -1.0) AS `__in_{c}`" for c in MODEL_INPUTS)
-    gbt = GBTClassifier(featuresCol="__features", labelCol="reordered", seed=seed)
-    pipeline = Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-                                VectorAssembler(inputCols=[f"__in_{c}" for c in MODEL_INPUTS], outputCol="__features"),
-                                gbt])
-    grid = (ParamGridBuilder().addGrid(gbt.stepSize, list(rates)).addGrid(gbt.maxDepth, list(depths))
-            .addGrid(gbt.maxIter, list(rounds)).build())
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, numFolds=folds, foldCol="__fold",
-                        evaluator=BinaryClassificationEvaluator(labelCol="reordered", metricName="areaUnderROC"),
-                        parallelism=parallelism, seed=seed)
-    model = cv.fit(cut_lineage(data))
-    rows = [(float(pm[gbt.stepSize]), int(pm[gbt.maxDepth]), int(pm[gbt.maxIter]), float(auc))
-            for pm, auc in zip(grid, model.avgMetrics)]
-    best = max(range(len(rows)), key=lambda i: rows[i][3])
-    # One row per grid point: the search summary.
+    fold = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(folds))
+    data = cut_lineage(training.select(*MODEL_INPUTS, "reordered", fold.alias("__fold")))
+
+    def judge(job: tuple[float, int, int]) -> list[tuple[float, int, int, float]]:
+        rate, depth, held_out = job
+        pipeline = fit_boosted(data.where(F.col("__fold") != held_out), MODEL_INPUTS, "reordered", maxIter=max(rounds),
+                               stepSize=rate, maxDepth=depth, subsamplingRate=0.5, featureSubsetStrategy="0.25", seed=seed)
+        model = LapseModel(pipeline, max(rounds), [])
+        return [(rate, depth, r, auc) for r, auc in
+                round_aucs(model, data.where(F.col("__fold") == held_out), rounds, "reordered")]
+
+    jobs = list(product(rates, depths, range(folds)))
+    with ThreadPool(parallelism) as pool:
+        found = [row for rows in pool.map(inheritable_thread_target(judge), jobs) for row in rows]
+    # One row per combination: the search summary.
+    scores = {c: float(np.mean([auc for *point, auc in found if tuple(point) == c])) for c in product(rates, depths, rounds)}
+    best = max(scores, key=scores.get)
     return training.sparkSession.createDataFrame(
-        [(*r, i == best) for i, r in enumerate(rows)],
+        [(*c, auc, c == best) for c, auc in scores.items()],
         "learning_rate double, max_depth int, rounds int, mean_auc double, best boolean")
 
 

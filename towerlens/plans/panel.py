@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from towerlens.functions import row_mean
 from towerlens.operators.clean import double_columns, drop_matching, fill_missing, nan_to_null
-from towerlens.operators.relational import dedupe
+from towerlens.operators.relational import dedupe, with_constants
 from towerlens.operators.sampling import sample_exact, split_exact, undersample
 from towerlens.operators.stats import correlation_matrix, describe, histogram, profile
+from towerlens.session import cut_lineage
 from towerlens.sources import read_table
 
 KEY_COLUMNS = ("row_id", "id")
@@ -183,8 +184,8 @@ def panel_correlation(features: DataFrame) -> DataFrame:
 def min_max_scaled(df: DataFrame, cols=SCALED_MEASURES, prefix: str = "s_") -> DataFrame:
     """``(x - min) / (max - min)`` per column over all rows, 0 for a constant column."""
     st = df.agg(*[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(c) for c in cols])
-    b = st.select(F.struct(*cols).alias("b")).scalar()
-    return df.select("row_id", *[
+    b = F.col("__range")
+    return with_constants(df, st, "__range").select("row_id", *[
         F.when(b[c]["hi"] > b[c]["lo"], (F.col(c) - b[c]["lo"]) / (b[c]["hi"] - b[c]["lo"]))
         .otherwise(F.lit(0.0)).alias(f"{prefix}{c}") for c in cols])
 
@@ -192,19 +193,19 @@ def min_max_scaled(df: DataFrame, cols=SCALED_MEASURES, prefix: str = "s_") -> D
 def standardized(df: DataFrame, cols=STANDARDIZED_MEASURES, prefix: str = "z_") -> DataFrame:
     """Z-scores with the population standard deviation, 0 for a constant column."""
     st = df.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("sd")).alias(c) for c in cols])
-    b = st.select(F.struct(*cols).alias("b")).scalar()
-    return df.select("row_id", *[
+    b = F.col("__moments")
+    return with_constants(df, st, "__moments").select("row_id", *[
         F.when(b[c]["sd"] > 0, (F.col(c) - b[c]["mean"]) / b[c]["sd"]).otherwise(F.lit(0.0)).alias(f"{prefix}{c}")
         for c in cols])
 
 
 def exact_sample_tenth(clean: DataFrame, seed: int = 42) -> DataFrame:
-    return sample_exact(clean.select("row_id"), 0.1, ["row_id"], seed)
+    return sample_exact(cut_lineage(clean.select("row_id")), 0.1, ["row_id"], seed)
 
 
 def lapse_training_sample(clean: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """All lapsers plus as many stayers, split exactly into train and test by seeded hash order."""
-    kept = undersample(clean.select("row_id", "lapse"), "lapse", ["row_id"], seed)
+    kept = cut_lineage(undersample(cut_lineage(clean.select("row_id", "lapse")), "lapse", ["row_id"], seed))
     return split_exact(kept, test_fraction, ["row_id"], seed + 1).select("row_id", "lapse", "split")
 
 
