@@ -118,7 +118,7 @@ def train_reorder_model(training: DataFrame, held_out: DataFrame, max_rounds: in
     rounds is doubled only as long as the search has not ended.
     """
     settings = dict(maxDepth=6, stepSize=0.3, seed=seed) | params
-    rounds = min(max_rounds, 2 * patience)
+    rounds = min(max_rounds, 4 * patience)
     while True:
         pipeline = fit_boosted(training, MODEL_INPUTS, "reordered", maxIter=rounds, **settings)
         grown = len(pipeline.stages[-1].trees)
