@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from towerlens.llm.packing import best_fit, byte_encoder, byte_ranks, pack_documents, run_sequence_packing
+from towerlens.llm.packing import best_fit, byte_encoder, byte_ranks, pack, pack_documents, run_sequence_packing
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,13 @@ def test_every_capacity_binds():
         assert sorted(offsets[bins == b]) == [0, *np.cumsum(own[np.argsort(offsets[bins == b])])[:-1]]
 
 
+def test_order_of_pieces_does_not_matter(spark):
+    pieces = [(i, 1 + i * i % 700) for i in range(200)]
+    packed = [{tuple(r) for r in pack(spark.createDataFrame(rows, "doc_id long, length long")).collect()}
+              for rows in (pieces, pieces[::-1])]
+    assert packed[0] == packed[1]
+
+
 def test_odd_rows(odd_rows):
     rows = pack_documents(odd_rows, byte_ranks()).collect()
     assert sum(r.length == 1 for r in rows) == 3

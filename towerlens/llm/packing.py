@@ -137,6 +137,8 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_docs: int | None =
     Without ``max_docs`` and ``max_cost`` only tokens bind. Sequences hold
     their pieces without gaps from offset 0. Every task packs about
     ``per_task`` pieces, so each leaves at most a few sequences part empty.
+    Pieces are packed in an order of their own, so that a task that runs again
+    after the loss of an executor packs them alike.
     Input columns with the names of results are replaced.
     """
     pieces = cut_lineage(pieces.drop("sequence_id", "offset"))
@@ -153,8 +155,9 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_docs: int | None =
         yield from (table.append_column("sequence_id", pa.array(bins + first))
                     .append_column("offset", pa.array(offsets)).to_batches(max_chunksize=10_000))
 
+    key = F.xxhash64(*[name for name, kind in pieces.dtypes if "map<" not in kind])
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(tasks).mapInArrow(packed, schema)
+    return pieces.repartition(tasks).sortWithinPartitions(F.desc("length"), key).mapInArrow(packed, schema)
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
