@@ -103,6 +103,7 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words:
     ``docs`` has ``row``, a long key that equal rows share, and ``text`` as
     binary. A window is repeated if its words occur at another place of any
     text, the same one included. Rows without such windows are left out.
+    However often a row is repeated, its positions are listed once.
     """
     marks = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, min_words, anchor_words))
 
@@ -125,7 +126,7 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words:
 
     windows = docs.select("row", "text").mapInArrow(extend, "row long, start int, window long")
     often = windows.groupBy("window").count().where("count > 1").select("window")
-    return windows.join(often, "window").groupBy("row").agg(F.collect_list("start").alias("starts"))
+    return windows.join(often, "window").groupBy("row").agg(F.collect_set("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
