@@ -19,6 +19,8 @@ from towerlens.llm.corpus import documents
 PREFIX_CHARS = 256
 # 2^23 bits: the broadcast bitmap holds 256 rows of 4 KiB, whatever the size of the table.
 BITMAP_BITS = 1 << 23
+# Parts over which the rows of one text are spread when its group is joined back.
+GROUP_PARTS = 64
 
 
 def _repeated_slots(slots: Column, pairs: DataFrame) -> DataFrame:
@@ -54,8 +56,13 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     docs = docs.drop(*[c for c in ("keep_id", "group_size", "kept") if c != id_col])
     again, single = _candidates(docs, F.coalesce(F.col(text_col), F.lit("")))
-    groups = again.groupBy("__full").agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    repeated = again.join(groups, "__full").drop("__full").withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
+    # One text may hold a third of all rows: its group is copied to each part that has some of them.
+    again = again.withColumn("__part", F.pmod(F.xxhash64(id_col), F.lit(GROUP_PARTS)))
+    groups = (again.groupBy("__full")
+              .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"), F.collect_set("__part").alias("__parts"))
+              .withColumn("__part", F.explode("__parts")).drop("__parts"))
+    repeated = (again.join(groups, ["__full", "__part"]).drop("__full", "__part")
+                .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))))
     return repeated.unionByName(single.withColumns({
         "keep_id": F.col(id_col), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}))
 

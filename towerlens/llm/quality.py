@@ -137,7 +137,9 @@ def judge_measured(docs: DataFrame, host_col: str) -> DataFrame:
     failed = F.col("fail_short") | F.col("fail_repetitive")
     # One host may hold a third of all documents: its verdict is copied, so that they need not meet in one task.
     hosts = hosts.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    docs = docs.withColumn("__part", F.pmod(F.xxhash64("__m.word_chars", "__m.n_words", "__m.n_lines"), F.lit(HOST_PARTS)))
+    # Whole rows decide the part, so that copies of one text are spread as well.
+    row = F.xxhash64(*[F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind])
+    docs = docs.withColumn("__part", F.pmod(row, F.lit(HOST_PARTS)))
     judged = docs.join(hosts, (F.col("__at") == F.col("__host")) & (F.col("__part") == F.col("__copy")), "left")
     return (judged.withColumns({n: F.col(f"__m.{n}") for n in names})
             .withColumns({"base_failed": failed, "kept": ~failed & ~F.coalesce("__host_rejected", F.lit(False))})
