@@ -141,8 +141,10 @@ def judge_measured(docs: DataFrame, host_col: str) -> DataFrame:
     row = F.xxhash64(*[F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind])
     docs = docs.withColumn("__part", F.pmod(row, F.lit(HOST_PARTS)))
     judged = docs.join(hosts, (F.col("__at") == F.col("__host")) & (F.col("__part") == F.col("__copy")), "left")
+    # One term, not two joined by "and": a filter on it stays behind the join, where the texts need not be measured again.
+    rejected = F.greatest(failed, F.coalesce("__host_rejected", F.lit(False)))
     return (judged.withColumns({n: F.col(f"__m.{n}") for n in names})
-            .withColumns({"base_failed": failed, "kept": ~failed & ~F.coalesce("__host_rejected", F.lit(False))})
+            .withColumns({"base_failed": failed, "kept": ~rejected})
             .drop("__m", "__at", "__host", "__host_rejected", "__part", "__copy", *[f"fail_{r}" for r in RULES]))
 
 
