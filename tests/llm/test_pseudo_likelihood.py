@@ -1,10 +1,15 @@
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from towerlens.llm.pseudo_likelihood import (CLASSES, N_WEIGHTS, _masked, frequent_words, log_probability, predict, score,
-                                             start_weights, train, views)
+from towerlens.llm import pseudo_likelihood
+from towerlens.llm.pseudo_likelihood import (BUCKETS, CLASSES, N_WEIGHTS, _masked, frequent_words, log_probability, predict,
+                                             score, start_weights, train, views)
 
 
 def test_slope_is_the_gradient_and_probabilities_sum_to_one():
@@ -42,6 +47,26 @@ def test_held_out_sentences_score_above_shuffled_ones(spark):
     assert sum(r.real > r.mixed for r in found) >= 190
 
 
+@pytest.mark.parametrize("known", [0, 1000, 1 << 18])
+def test_every_word_has_its_own_probability(spark, monkeypatch, known):
+    monkeypatch.setattr(pseudo_likelihood, "KNOWN", known)
+    draw = random.Random(5)
+    texts = [" ".join("w%d" % (3000 * draw.random() ** 2) for _ in range(50)) for _ in range(400)]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[0]), (900, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2).cache()
+    counts = Counter(w.encode() for _, t in rows for w in t.split())
+    vocabulary = frequent_words(docs)
+    sizes = Counter()
+    for w, n in counts.items():
+        sizes[zlib.crc32(w) % BUCKETS] += n * (w not in vocabulary)
+    share = {w: 0 if w in vocabulary else math.log(n / sizes[zlib.crc32(w) % BUCKETS]) for w, n in counts.items()}
+    of_classes = docs.select("text", log_probability(docs, F.col("text"), train(docs, vocabulary), vocabulary)["log_prob"].alias("log_prob"))
+    want = {r.text: r.log_prob + sum(share[w.encode()] for w in r.text.split()) for r in of_classes.collect()}
+    found = score(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted(rows)
+    assert all(abs(r.log_prob - want[r.text]) < 0.01 for r in found)
+
+
 def test_odd_rows(odd_rows):
     found = {r.doc_id: r for r in score(odd_rows.withColumn("log_prob", F.lit("x"))).collect()}
     assert found[3].log_prob == 0 and found[3].log_prob_per_word is None and found[8].n_words == 6000 and found[8].log_prob < 0

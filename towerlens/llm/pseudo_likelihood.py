@@ -6,10 +6,17 @@ all words of a document is its score. The network is trained on all documents:
 in each round every task starts from the same weights, goes once over its
 share of the documents, and the weights of all tasks are averaged in a shuffle,
 weighted by words. Each document takes part in one round.
+
+The most frequent words are classes of the network of their own; the others
+share classes. The probability of such a word is that of its class times the
+word's share of all words in the class. The shares come from the counts of all
+words, a table that grows with the documents: tasks hold the counts of frequent
+words, those of the rest are joined to the words of each document.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -17,16 +24,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlens.llm.corpus import documents
+from towerlens.session import cut_lineage
 
 SIDE = 2          # words seen on each side
 GROUPS = 32       # the vocabulary has GROUPS groups of GROUPS words
 WIDTH = 16
 BUCKETS = 128     # classes for the words that are not among the frequent ones
 CLASSES = GROUPS * GROUPS
+KNOWN = 1 << 18   # words, at most, whose shares every task holds
 EDGE = CLASSES    # stands for what lies beyond the ends of a text
 ROUNDS = 3
 STEP = 4096
@@ -35,17 +45,50 @@ SHAPES = {"context": (2 * SIDE, CLASSES + 1, WIDTH), "group": (WIDTH + 1, GROUPS
 N_WEIGHTS = sum(int(np.prod(s)) for s in SHAPES.values())
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
-    """Class of each of the most frequent words, counted over whole texts of all documents; ties go by the word."""
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, count) of every word in the whole texts of all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter(w for text in batch["text"] for w in (text.as_py() or b"").split())
             yield pa.record_batch([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "count"])
 
     counts = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(count, "word binary, count long")
-    top = (counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
-           .limit(CLASSES - BUCKETS).collect())
-    return {bytes(r.word): i for i, r in enumerate(top)}
+    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _most_frequent(counts: DataFrame) -> dict[bytes, int]:
+    """Counts of the words with classes of their own, in the order of the classes."""
+    top = counts.orderBy(F.desc("count"), "word").limit(CLASSES - BUCKETS).collect()
+    return {bytes(r["word"]): r["count"] for r in top}
+
+
+def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
+    """Class of each of the most frequent words, counted over whole texts of all documents; ties go by the word."""
+    return {w: i for i, w in enumerate(_most_frequent(word_counts(docs, text_col)))}
+
+
+def known_shares(counts: DataFrame, top: dict[bytes, int]) -> tuple[dict[bytes, float], np.ndarray]:
+    """Log-share of up to ``KNOWN`` frequent words in their classes, and the log-size of each shared class.
+
+    ``top`` has the counts of the words with classes of their own, whose share is all of it.
+    """
+    sizes = np.zeros(BUCKETS)
+    for r in counts.groupBy((F.crc32("word") % BUCKETS).alias("bucket")).agg(F.sum("count").alias("size")).collect():
+        sizes[r["bucket"]] = r["size"]
+    for word, count in top.items():
+        sizes[zlib.crc32(word) % BUCKETS] -= count
+    sizes = np.log(np.maximum(sizes, 1))
+    level = F.floor(F.log2("count") * 4)
+    words, least = 0, None
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        words += r["words"]
+        if words > KNOWN:
+            break
+        least = r["level"]
+    known = counts.where(level >= least).toArrow() if least is not None else None
+    shares = {} if known is None else {w: math.log(n) - sizes[zlib.crc32(w) % BUCKETS].item()
+                                       for w, n in zip(known["word"].to_pylist(), known["count"].to_pylist())}
+    return shares | dict.fromkeys(top, 0.0), sizes
 
 
 def start_weights(seed: int = 7) -> np.ndarray:
@@ -181,14 +224,21 @@ def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = ROUNDS, t
     return weights
 
 
-def log_probability(docs: DataFrame, text: Column, weights: np.ndarray, vocabulary: dict[bytes, int]) -> Column:
-    """Struct (n_words, log_prob) of a text: its words and the sum of their log-probabilities."""
+def log_probability(docs: DataFrame, text: Column, weights: np.ndarray, vocabulary: dict[bytes, int],
+                    shares: Broadcast | None = None) -> Column:
+    """Struct (n_words, log_prob) of a text: its words and the sum of the log-probabilities of their classes.
+
+    With ``shares``, what :func:`known_shares` returns, the log-shares of the
+    words are added; words that it does not hold count as if they occurred once.
+    """
     sent = docs.sparkSession.sparkContext.broadcast((weights, vocabulary))
 
     @F.pandas_udf("n_words long, log_prob double")
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         flat, words = sent.value
         layers = views(flat)
+        known, rest = shares.value if shares else ({}, None)
+        rest, get = None if rest is None else (-rest).tolist(), known.get
         for batch in texts:
             sizes, sums = [], []
             for portion in _portions(batch, words):
@@ -197,11 +247,38 @@ def log_probability(docs: DataFrame, text: Column, weights: np.ndarray, vocabula
                 sizes.append(np.array([len(t) for t in portion]))
                 own = np.repeat(np.arange(len(portion)), sizes[-1])
                 sums.append(np.bincount(own, np.concatenate([np.empty(0), *logs]), len(portion)))
-            yield pd.DataFrame({"n_words": np.concatenate([np.empty(0, np.int64), *sizes]),
-                                "log_prob": np.concatenate([np.empty(0), *sums])})
+            logs = np.concatenate([np.empty(0), *sums])
+            if rest is not None:
+                logs += [sum([s if (s := get(w)) is not None else rest[zlib.crc32(w) % BUCKETS] for w in (t or b"").split()])
+                         for t in batch]
+            yield pd.DataFrame({"n_words": np.concatenate([np.empty(0, np.int64), *sizes]), "log_prob": logs})
     return of(text.cast("binary"))
 
 
+def rare_word_logs(keyed: DataFrame, counts: DataFrame, shares: Broadcast) -> DataFrame:
+    """(__key, __rare): the summed log-counts of those words of a text that ``shares`` does not hold.
+
+    ``keyed`` has ``__key`` and a binary ``text``; rows with the same key have
+    the same text. Keys whose sum is 0 may be missing.
+    """
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shares.value[0]
+        for batch in batches:
+            keys, words, times = [], [], []
+            for key, text in zip(batch["__key"].to_pylist(), batch["text"]):
+                found = Counter([w for w in (text.as_py() or b"").split() if w not in known])
+                keys += [key] * len(found)
+                words += found
+                times += found.values()
+            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(words, pa.binary()), pa.array(times, pa.int32())],
+                                  ["__key", "word", "times"])
+
+    # a word that occurs once has the log-count 0
+    return (keyed.mapInArrow(pairs, "__key long, word binary, times int").join(counts.where("count > 1"), "word")
+            .dropDuplicates(["word", "__key"])
+            .groupBy("__key").agg(F.sum(F.col("times") * F.ln("count")).alias("__rare")))
+
+
 def score(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``log_prob`` and ``log_prob_per_word``, by a network trained on the same documents.
 
@@ -209,10 +286,18 @@ def score(docs: DataFrame, text_col: str = "text") -> DataFrame:
     per word. Input columns with the names of results are replaced.
     """
     docs = docs.drop(*[c for c in ("n_words", "log_prob", "log_prob_per_word") if c != text_col])
-    vocabulary = frequent_words(docs, text_col)
+    counts = cut_lineage(word_counts(docs, text_col))
+    top = _most_frequent(counts)
+    vocabulary = {w: i for i, w in enumerate(top)}
     weights = train(docs, vocabulary, text_col=text_col)
-    scored = docs.withColumn("__s", log_probability(docs, F.col(text_col), weights, vocabulary))
-    return (scored.select(*docs.columns, "__s.*")
+    shares = docs.sparkSession.sparkContext.broadcast(known_shares(counts, top))
+    # the other columns spread the copies of a text
+    key = F.xxhash64(text_col, *[name for name, kind in docs.dtypes if name != text_col and "map<" not in kind])
+    rare = rare_word_logs(docs.select(key.alias("__key"), F.col(text_col).cast("binary").alias("text")), counts, shares)
+    scored = (docs.withColumn("__key", key).withColumn("__s", log_probability(docs, F.col(text_col), weights, vocabulary, shares))
+              .select(*docs.columns, "__key", "__s.*"))
+    return (scored.join(rare, "__key", "left")
+            .withColumn("log_prob", F.col("log_prob") + F.coalesce("__rare", F.lit(0.0))).drop("__key", "__rare")
             .withColumn("log_prob_per_word", F.try_divide("log_prob", "n_words")))
 
 
