@@ -27,6 +27,19 @@ def test_listed_rules_on_all_pages(spark, data_root):
         assert r.verdict == verdicts[r.rule] if r.rule else r.verdict in ("allow", "block")
 
 
+def test_rules_need_the_same_evidence_at_every_size(spark):
+    for good in (80, 20_000):
+        urls = [(f"http://g{i}.fine.org/{i}", 1) for i in range(good)]
+        urls += [(f"http://many.org/{i}", 0) for i in range(20)] + [(f"http://few.org/{i}", 0) for i in range(19)]
+        pages = spark.createDataFrame([*((i, u) for i, (u, _) in enumerate(urls)), (-1, "http://many.org/new"), (-2, "http://few.org/new")],
+                                      "page_id long, url string")
+        labels = spark.createDataFrame([(i, q, 0) for i, (_, q) in enumerate(urls)], "doc_id long, quality int, toxic int")
+        blocked = {r.url for r in judge_urls(pages, labels).where("verdict = 'block'").collect()}
+        assert blocked == {"http://many.org/new", *(f"http://many.org/{i}" for i in range(20))}
+    one = labels.where("doc_id = 20000")
+    assert {r.verdict for r in judge_urls(pages, one).collect()} == {"allow"}
+
+
 def test_rules_are_learned_from_combinations(spark):
     urls = []
     for i in range(60):

@@ -26,7 +26,7 @@ LISTED = (
     ("net", "/fr/", "block"),
 )
 BAD = "bad page"
-MIN_SUPPORT = 0.002
+MIN_BAD_PAGES = 20   # behind every learned rule, whatever the size of the table
 MIN_CONFIDENCE = 0.8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -64,18 +64,20 @@ def matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
             .where(F.size(F.array_except("antecedent", "tokens")) == 0).drop("token"))
 
 
-def learn_rules(baskets: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def learn_rules(baskets: DataFrame, min_bad: int = MIN_BAD_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(antecedent, confidence): token combinations that mark bad pages.
 
     ``baskets`` has ``tokens`` and a boolean ``bad`` for every labelled page. A
-    combination needs ``min_support`` of all labelled pages, counted with the
-    bad label. Without labelled pages there are no rules.
+    combination needs ``min_bad`` bad pages, however many pages are labelled.
+    With fewer labelled pages than that there are no rules.
     """
     items = F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens"))
     baskets = cut_lineage(baskets.select(items.alias("items")))
-    if baskets.isEmpty():
-        return baskets.select(F.col("items").alias("antecedent"), F.lit(1.0).alias("confidence"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    labelled = baskets.count()
+    if labelled < min_bad:
+        return baskets.select(F.col("items").alias("antecedent"), F.lit(1.0).alias("confidence")).limit(0)
+    # the share is rounded up to whole pages; half a page less keeps it from ending one too high
+    model = FPGrowth(itemsCol="items", minSupport=(min_bad - 0.5) / labelled, minConfidence=min_confidence).fit(baskets)
     rules = cut_lineage(model.associationRules.where(F.col("consequent")[0] == BAD).select("antecedent", "confidence"))
     wider = (matches(rules.select(F.struct("antecedent", "confidence").alias("basket"), F.col("antecedent").alias("tokens")), rules)
              .where((F.size("antecedent") < F.size("basket.antecedent")) & (F.col("confidence") >= F.col("basket.confidence")))
