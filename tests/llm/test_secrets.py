@@ -3,6 +3,8 @@
 import base64
 import re
 
+import pytest
+
 from towerlens.llm.corpus import documents
 from towerlens.llm.secrets import find_secrets, redact, redact_secrets, run_secret_scan
 
@@ -54,6 +56,21 @@ def test_structure_decides():
     assert redact(f"a {token} b PASSWORD = hunter2hunter2!") == "a [secret] b [secret]!"
 
 
+MADE_UP_RSA = der(0x30, b"\x02\x01\x00" + b"".join(der(0x02, bytes(range(i, i + 60))) for i in range(1, 9)))
+MADE_UP_DSA = der(0x30, b"\x02\x01\x00" + b"".join(der(0x02, bytes(range(i, i + 60))) for i in range(1, 6)))
+
+
+@pytest.mark.parametrize("key", [MADE_UP_KEY, MADE_UP_RSA, MADE_UP_DSA])
+@pytest.mark.parametrize("gap", ["\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t", " "])
+def test_written_forms_of_keys(key, gap):
+    encoded = base64.b64encode(key).decode()
+    body = gap.join(encoded[i:i + 64] for i in range(0, len(encoded), 64))
+    pem = f"-----BEGIN PRIVATE KEY-----{gap}{body}{gap}-----END PRIVATE KEY-----"
+    assert redact(f"a: {pem}{gap}then {pem} end") == f"a: {pem}{gap}then {pem} end".replace(body, "[secret]")
+    whole = base64.b64encode(pem.encode()).decode()
+    assert redact(f"data: {whole}\nnext: words") == "data: [secret]\nnext: words"
+
+
 def test_odd_rows_stay(odd_rows):
     assert redact_secrets(odd_rows).exceptAll(odd_rows).count() == 0
     assert redact_secrets(odd_rows.limit(0)).count() == 0

@@ -31,8 +31,14 @@ LONG_HEX = re.compile("(?<![0-9a-f])[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-# Encoded bytes that start like an ASN.1 sequence (30 8x) or like "openssh-key-v1"; lines may be broken.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[C-I]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/_-]{30,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# Between the lines of encoded bytes: white space with any indentation, or line ends written as escapes.
+BREAK = r"(?:\s|\\+[nrt])"
+# Encoded bytes that start like an ASN.1 sequence (30 8x), like "openssh-key-v1" or like "-----BEGIN".
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?:M[C-I]|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/_-]{30,}")
+LINES = re.compile(rf"[A-Za-z0-9+/_-]+(?:{BREAK}+[A-Za-z0-9+/_-]+)*={{0,2}}")
+# Room for any key whose length takes two bytes, encoded twice.
+MAX_ENCODED = 1 << 18
+PEM_END = re.compile(rf"{BREAK}*-----END [A-Z0-9 ]+-----")
 HEX_KEY = re.compile("(?<![0-9A-Fa-f])30(?:[0-7][0-9A-Fa-f]|8[1-4])[0-9A-Fa-f]{60,}")
 OPENSSH = b"openssh-key-v1\0"
 
@@ -53,7 +59,7 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 def _asn1_key_size(data: bytes) -> int:
     """Bytes of the private key that ``data`` starts with, or 0: a sequence of a version and what the format needs.
 
-    PKCS#1: nine integers; PKCS#8: an algorithm with an object id, then an
+    PKCS#1: nine integers; DSA: six integers; PKCS#8: an algorithm with an object id, then an
     octet string; SEC1: an octet string. All nested lengths must fit.
     """
     outer = _element(data, 0, len(data))
@@ -73,7 +79,8 @@ def _asn1_key_size(data: bytes) -> int:
         name = _element(data, parts[1][1], parts[1][2])
         fits = tags[2:3] == [0x04] and name is not None and name[0] == 0x06
     else:
-        fits = tags[1] == 0x04 and parts[1][2] - parts[1][1] >= 16 or len(tags) >= 9 and set(tags[:9]) == {0x02}
+        fits = (tags[1] == 0x04 and parts[1][2] - parts[1][1] >= 16
+                or (len(tags) == 6 or len(tags) >= 9) and set(tags[:9]) == {0x02})
     return outer[2] if fits else 0
 
 
@@ -101,14 +108,35 @@ def _openssh_key_size(data: bytes) -> int:
 
 
 def _decoded(run: str) -> bytes:
-    run = re.sub(r"[\r\n=]", "", run).replace("-", "+").replace("_", "/")
+    run = re.sub(rf"{BREAK}|=", "", run).replace("-", "+").replace("_", "/")
     run = run[:len(run) - (len(run) % 4 == 1)]
     return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
 def _encoded_size(run: str, size: int) -> int:
     """Characters at the start of ``run``, line breaks and padding included, that encode ``size`` bytes."""
-    return re.match(r"(?:[\r\n]*[^\r\n=]){%d}=*" % -(-size * 4 // 3), run).end()
+    return re.match(r"(?:%s*[A-Za-z0-9+/_-]){%d}=*" % (BREAK, -(-size * 4 // 3)), run).end()
+
+
+def _pem_size(data: bytes) -> int:
+    """Bytes up to the end of the last private key in ``data``, if that is PEM text, or 0."""
+    if not data.startswith(b"-----BEGIN"):
+        return 0
+    text = data.decode("latin-1")
+    end = max((end for _, end in _encoded_keys(text)), default=0)
+    closing = PEM_END.match(text, end) if end else None
+    return closing.end() if closing else end
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the private keys in base64."""
+    at = 0
+    while m := ENCODED.search(text, at):
+        run = LINES.match(text, m.start(), m.start() + MAX_ENCODED)[0]
+        data, at = _decoded(run), m.end()
+        if size := _asn1_key_size(data) or _openssh_key_size(data) or _pem_size(data):
+            at = m.start() + _encoded_size(run, size)
+            yield m.start(), at
 
 
 def _is_token_header(part: str) -> bool:
@@ -133,10 +161,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in LONG_HEX.finditer(text)]
     if "eyJ" in text:
         found += [("jwt", *m.span()) for m in TOKEN.finditer(text) if _is_token_header(m[1])]
-    for m in ENCODED.finditer(text):
-        data = _decoded(m[0])
-        if size := _asn1_key_size(data) or _openssh_key_size(data):
-            found.append(("key", m.start(), m.start() + _encoded_size(m[0], size)))
+    found += [("key", *span) for span in _encoded_keys(text)]
     for m in HEX_KEY.finditer(text):
         if size := _asn1_key_size(binascii.unhexlify(m[0][:len(m[0]) // 2 * 2])):
             found.append(("key", m.start(), m.start() + 2 * size))
