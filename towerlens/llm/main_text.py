@@ -205,7 +205,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     an empty text. Pages without a host are judged by what they say themselves.
     """
     wrappers = cut_lineage(learn_wrappers(pages, url_col, html_col).toDF("__host", "__wrapper"))
-    size = wrappers.agg(F.sum(F.octet_length("wrapper"))).first()[0] or 0
+    size = wrappers.agg(F.sum(F.octet_length("__wrapper"))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         wrappers = F.broadcast(wrappers)
 
