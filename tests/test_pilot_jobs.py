@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from towerlens.plans.pilot import pilot_sites, pilot_take_up
+from towerlens.plans.pilot import pilot_sites, pilot_take_up, pilot_take_up_rate
 from towerlens.plans.recharge import unlocated_topups
 
 MONTH = "2026-12-01", "2026-12-31"
@@ -39,6 +39,19 @@ def test_take_up_counts_members_at_listed_sites(spark, seen, cells, members):
     assert [(r.event_date, r.site_id, r.subscriber_id, r.trx, r.rev) for r in found] == [(FIFTH, "s1", "m", 2, 20)]
 
 
+def test_take_up_rate_counts_everyone_once(spark, seen, cells, members):
+    other = "it's"   # a quote in a value must do no harm
+    seen = seen.unionByName(spark.createDataFrame([(other, FIFTH, "1", "1"), ("y", SIXTH, "1", "1"), ("z", BEFORE, "1", "1")], seen.schema))
+    buys = spark.createDataFrame([("m", FIFTH), ("m", FIFTH), (other, FIFTH), ("y", FIFTH)], "subscriber_id string, trx_date date")
+    listed = spark.createDataFrame([("s1",), ("s1",), ("s9",)], "site_id string")
+    want = [("s1", 1, 1, 1.0, 2, 1, 0.5)]
+    assert [tuple(r) for r in pilot_take_up_rate(buys, members, seen, cells, listed, *MONTH).collect()] == want
+    twice = [t.unionByName(t) for t in (buys, members, seen, cells, listed)]
+    assert [tuple(r) for r in pilot_take_up_rate(*twice, *MONTH).collect()] == want
+    alone = pilot_take_up_rate(buys, members, seen.where("subscriber_id = 'm'"), cells, listed, *MONTH)
+    assert [tuple(r) for r in alone.collect()] == [("s1", 1, 1, 1.0, 0, 0, None)]
+
+
 def test_sites_of_members(seen, cells, members):
     found = pilot_sites(seen, members, cells, *MONTH).collect()
     assert len(found) == 3 and {tuple(r) for r in found} == {("m", "s1"), ("m", "s2"), ("m", None)}

@@ -15,7 +15,7 @@ from towerlens.functions import month_window, normalize_phone
 from towerlens.operators.clean import fences, remove_outliers
 from towerlens.operators.relational import argmax_per_group, with_constants
 from towerlens.plans.common import site_profile
-from towerlens.session import cut_lineage, export_dir
+from towerlens.session import cut_lineage, job_dir
 from towerlens.sources import latest_snapshot, read_table, scan_dates, write_monthly
 
 # The four outlet sales channels counted towards activity.
@@ -188,7 +188,7 @@ def monthly_outlet_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     activity = cut_lineage(site_outlet_activity(t["site_ref"], t["pos_points"], t["outlet_txns"],
                                                 t["reseller_tokens"], t["dealer_numbers"], t["cell_ref"], as_of))
     label = month_window(as_of, 1, 1)[0].strftime("%Y%m")
-    out_dir = out_dir or export_dir(spark, "optimum_outlet")
+    out_dir = out_dir or job_dir(spark, data_dir, "optimum_outlet")
     write_monthly(activity, out_dir, "site_activity", label)
     categorized = cut_lineage(categorize_sites(optimum_outlets(activity)))
     write_monthly(categorized, out_dir, "site_category", label)
@@ -208,7 +208,7 @@ def _activity_table(spark, data_dir):
 def run_site_outlet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = _activity_table(spark, data_dir)
     label = month_window(DEFAULT_AS_OF, 1, 1)[0].strftime("%Y%m")
-    write_monthly(activity, export_dir(spark, "site_activity"), "site_activity", label)
+    write_monthly(activity, job_dir(spark, data_dir, "site_activity"), "site_activity", label)
     return activity
 
 

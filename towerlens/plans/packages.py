@@ -15,17 +15,17 @@ from multiprocessing.pool import ThreadPool
 import numpy as np
 import pandas as pd
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from towerlens.functions import category_label, cell_key, is_valid_key, period, price_band, repeat_count, strip_spaces
-from towerlens.operators.models import confusion_counts, fit_boosted, roc_auc, roc_curve
+from towerlens.operators.boosting import BoostedTrees, grow_while_better
+from towerlens.operators.models import confusion_counts, roc_auc, roc_curve
 from towerlens.operators.pairwise import cosine_best
 from towerlens.operators.relational import top_k_per_group
 from towerlens.operators.sampling import oversample
-from towerlens.plans.lapse import LapseModel, best_round, round_aucs
-from towerlens.session import cut_lineage, data_version, export_dir
-from towerlens.sources import read_table, scan_dates, write_monthly
+from towerlens.session import cut_lineage, data_version, job_dir
+from towerlens.sources import read_table, save_months, scan_dates, write_monthly
 
 HISTORY_START, HISTORY_END = "2026-09-01", "2026-12-31"
 TRAIN_PERIODS = ("202609", "202610", "202611")
@@ -60,22 +60,26 @@ def site_package_features(purchases: DataFrame, locations: DataFrame, cells: Dat
     located = (scan_dates(locations, "event_date", start, end)
                .groupBy("subscriber_id", F.col("event_date").alias("trx_date"), cell_key().alias("cell_key"))
                .agg(F.count(F.lit(1)).alias("copies")))
-    # Package totals come from here, before sites join, so that a cell with several sites counts once.
-    grain = cut_lineage(buys.join(located, ["subscriber_id", "trx_date"], "left")
-             .groupBy("period", "cell_key", "subscriber_id", "tenure_segment", *PACKAGE_KEYS)
+    buyer = ["period", *PACKAGE_KEYS, "subscriber_id"]
+    grain = (buys.join(located, ["subscriber_id", "trx_date"], "left").repartition(*buyer)
+             .groupBy(*buyer, "cell_key", "tenure_segment")
              .agg(F.sum(F.col("trx") * F.coalesce(F.col("copies"), F.lit(1))).alias("trx"))
-             .withColumn("reorders", repeat_count("trx")))
+             .withColumn("reorders", repeat_count("trx"))
+             # A subscriber who buys in several cells is counted in one of them.
+             .withColumn("buyers", (F.row_number().over(Window.partitionBy(*buyer).orderBy("cell_key")) == 1).cast("int")))
+    # Stored without subscribers. Package totals come from here, before sites join, so that a cell with several sites counts once.
+    in_cell = cut_lineage(grain.groupBy("period", "cell_key", *PACKAGE_KEYS)
+                          .agg(*[F.sum(c).alias(c) for c in ("trx", "reorders", "buyers")]))
     pairs = (scan_dates(cells, "event_date", start, end)
              .select(period("event_date").alias("period"), cell_key().alias("cell_key"), "site_id")
              .where(is_valid_key("cell_key") & is_valid_key("site_id")).distinct())
-    sited = grain.join(pairs, ["period", "cell_key"])
-    site_pkg = (sited.groupBy("period", "site_id", *PACKAGE_KEYS)
+    site_pkg = (in_cell.join(pairs, ["period", "cell_key"]).groupBy("period", "site_id", *PACKAGE_KEYS)
                 .agg(F.sum("trx").alias("site_prod_trx"), F.sum("reorders").alias("site_prod_reorder_trx")))
-    site = (sited.groupBy("period", "site_id")
-            .agg(F.count_distinct("package_id").alias("num_package_purchased"), F.sum("trx").alias("site_trx"),
-                 F.sum("reorders").alias("site_reorder_trx")))
-    package = (grain.groupBy("period", *PACKAGE_KEYS)
-               .agg(F.count_distinct("subscriber_id").alias("num_purchasers"), F.sum("trx").alias("prod_trx"),
+    site = (site_pkg.groupBy("period", "site_id")
+            .agg(F.count_distinct("package_id").alias("num_package_purchased"), F.sum("site_prod_trx").alias("site_trx"),
+                 F.sum("site_prod_reorder_trx").alias("site_reorder_trx")))
+    package = (in_cell.groupBy("period", *PACKAGE_KEYS)
+               .agg(F.sum("buyers").alias("num_purchasers"), F.sum("trx").alias("prod_trx"),
                     F.sum("reorders").alias("prod_reorder_trx")))
     joined = (site_pkg.join(site, ["period", "site_id"], "left")
               .join(package, [site_pkg["period"] == package["period"], site_pkg["package_id"] == package["package_id"],
@@ -84,7 +88,6 @@ def site_package_features(purchases: DataFrame, locations: DataFrame, cells: Dat
                       "prod_trx", "prod_reorder_trx")
               .where(F.col("price") > MIN_PRICE)
               .withColumn("reordered", (F.col("site_prod_reorder_trx") > 0).cast("int")))
-    from pyspark.sql import Window
     w = Window.partitionBy("period", "site_id").orderBy(
         F.col("site_prod_trx").desc(), *[F.col(c).asc_nulls_last() for c in PACKAGE_KEYS])
     out = joined.withColumn("rn", F.row_number().over(w))
@@ -92,11 +95,6 @@ def site_package_features(purchases: DataFrame, locations: DataFrame, cells: Dat
                         else F.col(c) for c in FEATURE_COLUMNS])
 
 
-def save_monthly_features(features: DataFrame, path: str) -> None:
-    """Write the features of one run, partitioned by period, to a new folder."""
-    features.write.partitionBy("period").parquet(path)
-
-
 def package_price_bands(purchases: DataFrame) -> DataFrame:
     return (purchases.groupBy("package_id", "price").agg(F.count(F.lit(1)).alias("rows"))
             .select("package_id", "price", price_band("price").alias("price_band"), "rows"))
@@ -110,30 +108,21 @@ def reorder_training_set(features: DataFrame, periods=TRAIN_PERIODS, top: int =
 
 
 def train_reorder_model(training: DataFrame, held_out: DataFrame, max_rounds: int = 100, patience: int = 10,
-                        seed: int = 42, **params) -> LapseModel:
-    """Boosted trees, cut off at the round with the best AUC on ``held_out``.
+                        **settings) -> tuple[BoostedTrees, list[float | None]]:
+    """Boosted trees up to the round with the best AUC on ``held_out``, and the AUC after every round grown."""
+    model = BoostedTrees(MODEL_INPUTS, **settings)
+    return model, grow_while_better(model, training, held_out, "reordered", max_rounds, patience)
 
-    The search for it ends when ``patience`` rounds bring no improvement. A
-    longer fit begins with the same trees as a shorter one, so the number of
-    rounds is doubled only as long as the search has not ended.
-    """
-    settings = dict(maxDepth=6, stepSize=0.3, seed=seed) | params
-    rounds = min(max_rounds, 4 * patience)
-    while True:
-        pipeline = fit_boosted(training, MODEL_INPUTS, "reordered", maxIter=rounds, **settings)
-        grown = len(pipeline.stages[-1].trees)
-        model = LapseModel(pipeline, grown, [])
-        model.round_auc = round_aucs(model, held_out, range(1, grown + 1), "reordered")
-        model.rounds = best_round(model.round_auc, patience)
-        if model.rounds + patience <= grown or rounds == max_rounds:
-            return model
-        rounds = min(max_rounds, 2 * rounds)
-
-
-def score_period(model: LapseModel, features: DataFrame, test_period: str = TEST_PERIOD) -> DataFrame:
+
+def early_stopping(spark: SparkSession, aucs: list[float | None], kept: int) -> DataFrame:
+    """One row per round grown: its AUC, whether it is the best, and whether the model keeps it."""
+    return spark.createDataFrame([(r, auc, r == kept, r <= kept) for r, auc in enumerate(aucs, 1)],
+                                 "round int, test_auc double, best boolean, kept boolean")
+
+
+def score_period(model: BoostedTrees, features: DataFrame, test_period: str = TEST_PERIOD) -> DataFrame:
     """Every row of the test month with its reorder probability ``reorder_prob``."""
-    scored = model.predict(features.where(F.col("period") == test_period))
-    return scored.drop("pred").withColumnRenamed("lapse_prob", "reorder_prob")
+    return model.predict(features.where(F.col("period") == test_period), "reorder_prob")
 
 
 def recommend(scored: DataFrame, k: int = 20) -> DataFrame:
@@ -186,6 +175,17 @@ def similar_sites(vectors: DataFrame) -> DataFrame:
                        F.col("score").alias("similarity_score"))
 
 
+def packages_to_add(features: DataFrame, similar: DataFrame, test_period: str = TEST_PERIOD) -> DataFrame:
+    """Packages that a site's most similar site sells and the site doesn't, the similar site's best sellers first."""
+    sold = (features.where(F.col("period") == test_period).groupBy("site_id", "package_id")
+            .agg(F.sum("site_prod_trx").cast("long").alias("similar_trx")))
+    offered = similar.select("site_id", "most_similar_site").join(
+        sold.withColumnRenamed("site_id", "most_similar_site"), "most_similar_site")
+    missing = offered.join(sold.select("site_id", "package_id"), ["site_id", "package_id"], "left_anti")
+    order = Window.partitionBy("site_id").orderBy(F.col("similar_trx").desc(), "package_id")
+    return missing.select("site_id", F.row_number().over(order).alias("rank"), "package_id", "most_similar_site", "similar_trx")
+
+
 def assortment_slices(sites: DataFrame, tables: int = 6, slice_rows: int = 256, seed: int = 7) -> DataFrame:
     """``sites`` (site_id, vec) once per hash table, with the ``bucket`` they fall in.
 
@@ -235,33 +235,33 @@ def similar_sites_approx(vectors: DataFrame, tables: int = 6, slice_rows: int =
         F.col("id").alias("site_id"), F.col("other").alias("most_similar_site"), F.col("score").alias("similarity_score"))
 
 
-def _features(spark, data_dir, start=HISTORY_START, end=HISTORY_END):
+def package_features(spark, data_dir, start=HISTORY_START, end=HISTORY_END):
     return cut_lineage(site_package_features(*[read_table(spark, data_dir, n)
                                                for n in ("package_buys", "locations", "cell_ref")], start, end))
 
 
 def _test_month_features(spark, data_dir):
     """Months do not depend on each other, so a job that needs one reads only that."""
-    return _features(spark, data_dir, *TEST_MONTH)
+    return package_features(spark, data_dir, *TEST_MONTH)
 
 
 _MODELS: dict = {}
 
 
 def _model_and_scores(spark, data_dir):
-    """(model, scored test month), fitted once for the files that the tables consist of."""
+    """(model, AUC per round, scored test month), fitted once for the files that the tables consist of."""
     key = tuple(data_version(read_table(spark, data_dir, n)) for n in ("package_buys", "locations", "cell_ref"))
     if key not in _MODELS:
-        features = _features(spark, data_dir)
+        features = package_features(spark, data_dir)
         training = cut_lineage(reorder_training_set(features))
-        model = train_reorder_model(training, features.where(F.col("period") == TEST_PERIOD))
-        _MODELS[key] = (model, cut_lineage(score_period(model, features)))
+        model, aucs = train_reorder_model(training, features.where(F.col("period") == TEST_PERIOD))
+        _MODELS[key] = (model, aucs, cut_lineage(score_period(model, features)))
     return _MODELS[key]
 
 
 def run_site_package_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = _features(spark, data_dir)
-    save_monthly_features(features, export_dir(spark, "site_package_features"))
+    features = package_features(spark, data_dir)
+    save_months(features, job_dir(spark, data_dir, "site_package_features"))
     return features
 
 
@@ -270,23 +270,29 @@ def run_package_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reorder_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reorder_training_set(_features(spark, data_dir))
+    return reorder_training_set(package_features(spark, data_dir))
 
 
 def run_recommend_packages(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scored = _model_and_scores(spark, data_dir)
+    *_, scored = _model_and_scores(spark, data_dir)
     recs = cut_lineage(recommend(scored))
-    write_monthly(recs, export_dir(spark, "recommend_packages"), "package_recommendation", TEST_PERIOD)
+    write_monthly(recs, job_dir(spark, data_dir, "recommend_packages"), "package_recommendation", TEST_PERIOD)
     return recs
 
 
 def run_reorder_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scored = _model_and_scores(spark, data_dir)
+    *_, scored = _model_and_scores(spark, data_dir)
     return reorder_metrics(scored)
 
 
+def run_reorder_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-month AUC of the reorder model after every round, and the rounds that it keeps."""
+    model, aucs, _ = _model_and_scores(spark, data_dir)
+    return early_stopping(spark, aucs, len(model.trees))
+
+
 def run_reorder_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scored = _model_and_scores(spark, data_dir)
+    *_, scored = _model_and_scores(spark, data_dir)
     return roc_curve(scored, "reordered", "reorder_prob")
 
 
@@ -298,6 +304,11 @@ def run_similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sites(site_vectors(_test_month_features(spark, data_dir)))
 
 
+def run_packages_to_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _test_month_features(spark, data_dir)
+    return packages_to_add(features, similar_sites(site_vectors(features)))
+
+
 def run_similar_sites_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sites_approx(site_vectors(_test_month_features(spark, data_dir)))
 
@@ -306,28 +317,34 @@ def reorder_grid_search(training: DataFrame, folds: int = 2, seed: int = 42, rat
                         rounds=(20, 40, 60), parallelism: int = 4) -> DataFrame:
     """Mean AUC over ``folds`` of every combination of learning rate, depth and number of rounds.
 
-    Each tree sees half of the rows and each split a quarter of the columns.
-    The largest number of rounds is grown once per rate, depth and fold;
-    smaller ones are judged by the first trees of the same model. Folds come
-    from a seeded hash of the row key, so that copies of a row share a fold.
+    Each tree sees half of the rows and a quarter of the columns. A model of
+    more rounds continues the one of fewer. Folds come from a seeded hash of
+    the row key, so that copies of a row share a fold.
     """
     keys = ["period", "site_id", *PACKAGE_KEYS]
     fold = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(folds))
     data = cut_lineage(training.select(*MODEL_INPUTS, "reordered", fold.alias("__fold")))
 
-    def judge(job: tuple[float, int, int]) -> list[tuple[float, int, int, float]]:
+    def judge(job: tuple[float, int, int]) -> list[tuple[float, int, int, float | None]]:
         rate, depth, held_out = job
-        pipeline = fit_boosted(data.where(F.col("__fold") != held_out), MODEL_INPUTS, "reordered", maxIter=max(rounds),
-                               stepSize=rate, maxDepth=depth, subsamplingRate=0.5, featureSubsetStrategy="0.25", seed=seed)
-        model = LapseModel(pipeline, max(rounds), [])
-        return [(rate, depth, r, auc) for r, auc in
-                round_aucs(model, data.where(F.col("__fold") == held_out), rounds, "reordered")]
+        model = BoostedTrees(MODEL_INPUTS, rate, depth, row_share=0.5, column_share=0.25, seed=seed)
+        rows = model.start(data.where(F.col("__fold") != held_out))
+        judged = model.start(data.where(F.col("__fold") == held_out))
+        found = []
+        for last in sorted(rounds):
+            first = len(model.trees)
+            while len(model.trees) < last:
+                rows = model.grow(rows, "reordered")
+            judged = cut_lineage(model.add(judged, model.trees[first:]))
+            found.append((rate, depth, last, roc_auc(judged, "reordered", "__score").first()["auc"]))
+        return found
 
     jobs = list(product(rates, depths, range(folds)))
     with ThreadPool(parallelism) as pool:
         found = [row for rows in pool.map(inheritable_thread_target(judge), jobs) for row in rows]
-    # One row per combination: the search summary.
-    scores = {c: float(np.mean([auc for *point, auc in found if tuple(point) == c])) for c in product(rates, depths, rounds)}
+    # One row per combination: the search summary. A fold with one class only has no AUC.
+    scores = {c: float(np.mean([auc for *point, auc in found if tuple(point) == c and auc is not None] or [0.0]))
+              for c in product(rates, depths, rounds)}
     best = max(scores, key=scores.get)
     return training.sparkSession.createDataFrame(
         [(*c, auc, c == best) for c, auc in scores.items()],
@@ -335,4 +352,4 @@ def reorder_grid_search(training: DataFrame, folds: int = 2, seed: int = 42, rat
 
 
 def run_reorder_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reorder_grid_search(reorder_training_set(_features(spark, data_dir)))
+    return reorder_grid_search(reorder_training_set(package_features(spark, data_dir)))

@@ -17,7 +17,7 @@ from towerlens.functions import channel_attributes, denomination_band, period
 from towerlens.functions.channels import DEFAULT_RULES, ChannelRules, source_code
 from towerlens.operators.relational import latest_per_key
 from towerlens.plans.common import cell_site_pairs, located_days, site_profile
-from towerlens.session import export_dir
+from towerlens.session import cut_lineage, job_dir
 from towerlens.sources import read_table, save_table, scan_dates
 
 DEFAULT_START, DEFAULT_END = "2026-12-01", "2026-12-31"
@@ -158,9 +158,13 @@ def _recharge_inputs(spark, data_dir):
 
 def build_recharge_composition(spark: SparkSession, data_dir: str, out_path: str,
                                start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Compute the composition for [start, end] and save it as a Parquet table at ``out_path``, replacing a rerun."""
-    save_table(recharge_composition(*_recharge_inputs(spark, data_dir), start, end), out_path)
-    return spark.read.parquet(out_path)
+    """Compute the composition for [start, end] and save it as a Parquet table at ``out_path``, replacing an earlier run.
+
+    The computed rows are returned, not the table, which the next run replaces.
+    """
+    composition = cut_lineage(recharge_composition(*_recharge_inputs(spark, data_dir), start, end))
+    save_table(composition, out_path)
+    return composition
 
 
 def run_channel_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +176,7 @@ def run_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_recharge_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_recharge_composition(spark, data_dir, export_dir(spark, "recharge_composition"))
+    return build_recharge_composition(spark, data_dir, job_dir(spark, data_dir, "recharge_composition"))
 
 
 def run_site_recharge_mix(spark: SparkSession, data_dir: str) -> DataFrame:

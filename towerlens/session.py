@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -55,11 +56,25 @@ def export_dir(spark: SparkSession, *parts: str) -> str:
     It lies under ``towerlens.export.dir`` if that is set, else under the
     shared checkpoint folder, else in the warehouse; all machines reach these.
     """
+    return "/".join([_export_base(spark), f"run-{unique_suffix()}", *parts])
+
+
+def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """The folder of a job's outputs for the tables in ``data_dir``: a rerun finds and replaces what the run before wrote.
+
+    It lies where :func:`export_dir` puts its folders.
+    """
+    path = data_dir.rstrip("/")
+    tables = f"{path.rsplit('/', 1)[-1]}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    return "/".join([_export_base(spark), tables, *parts])
+
+
+def _export_base(spark: SparkSession) -> str:
     base = spark.conf.get(EXPORT_CONF, None)
     if not base:
         shared = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
         base = shared.rstrip("/") + "/towerlens-exports"
-    return "/".join([base.rstrip("/"), f"run-{unique_suffix()}", *parts])
+    return base.rstrip("/")
 
 
 def data_version(df: DataFrame) -> tuple:

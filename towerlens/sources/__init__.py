@@ -2,22 +2,27 @@
 
 from towerlens.sources.tables import (
     TABLES,
+    as_date_value,
     latest_snapshot,
     read_csv,
     read_monthly,
     read_table,
     scan_dates,
 )
-from towerlens.sources.sinks import replace_output, save_table, write_csv, write_monthly
+from towerlens.sources.queries import run_query
+from towerlens.sources.sinks import replace_output, save_months, save_table, write_csv, write_monthly
 
 __all__ = [
     "TABLES",
+    "as_date_value",
     "latest_snapshot",
     "read_csv",
     "read_monthly",
     "read_table",
     "scan_dates",
     "replace_output",
+    "run_query",
+    "save_months",
     "save_table",
     "write_csv",
     "write_monthly",

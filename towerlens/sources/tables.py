@@ -14,6 +14,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from towerlens.sources.sinks import CSV_FORMAT
 
 # Required columns per table; reads fail early if one is missing.
 TABLES: dict[str, tuple[str, ...]] = {
@@ -44,12 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def as_date_value(value: str | dt.date) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 def as_date(value: str | dt.date | Column) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)
+    return value if isinstance(value, Column) else F.lit(as_date_value(value))
 
 
 def scan_dates(df: DataFrame, col: str, start, end) -> DataFrame:
@@ -67,25 +70,22 @@ def latest_snapshot(df: DataFrame, date_col: str = "event_date") -> DataFrame:
     return df.join(F.broadcast(newest), F.col(date_col) == F.col("__newest"), "left_semi")
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema=None) -> DataFrame:
-    """Header CSV; pass an explicit schema so ids keep their leading zeros."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+# How a reader tells null, an empty field without quotes, from empty text: it gets a name of its own that no text has.
+UNQUOTED_EMPTY = {"nullValue": "\0null\0", "emptyValue": ""}
+
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructType) -> DataFrame:
+    """CSV files as written by ``write_csv``.
+
+    The declared types keep ids and months as text with their leading zeros;
+    null, empty texts, quotes, commas and line breaks come back as they were.
+    """
+    return spark.read.options(**CSV_FORMAT | UNQUOTED_EMPTY, multiLine=True, mode="FAILFAST").schema(schema).csv(path)
 
 
-def read_monthly(spark: SparkSession, pattern: str, periods: Iterable[str], schema=None) -> DataFrame:
-    """Month-stamped CSV exports (``pattern`` contains ``{period}``) as one frame.
+def read_monthly(spark: SparkSession, folder: str, name: str, periods: Iterable[str], schema: str | StructType) -> DataFrame:
+    """The exports of ``write_monthly`` for ``periods`` as one frame; all months must exist.
 
-    Compression follows the file extension; a ``period`` column tells the
-    months apart.
+    ``schema`` declares the columns of a file, which hold the month themselves if the export had it.
     """
-    frames = [read_csv(spark, pattern.format(period=p), schema).withColumn("period", F.lit(p))
-              for p in periods]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    return read_csv(spark, [f"{folder.rstrip('/')}/{name}_{p}.csv.gz" for p in periods], schema)
