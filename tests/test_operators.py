@@ -186,7 +186,7 @@ def test_clip_and_areas():
 
 
 def test_spatial_join_matches_brute_force(spark):
-    from towerlens.plans.coverage import points_in_coverage
+    from towerlens.plans.coverage import points_in_coverage, site_shapes
     rng = np.random.default_rng(5)
     sites, pts = [], []
     for i in range(12):
@@ -199,7 +199,7 @@ def test_spatial_join_matches_brute_force(spark):
         pts.append((f"P{j:03d}", float(106.0 + rng.uniform(-0.1, 0.16)), float(-7.0 + rng.uniform(-0.15, 0.08))))
     sdf = spark.createDataFrame(sites, "site_id string, lon double, lat double, wkt string")
     pdf = spark.createDataFrame(pts, "point_id string, lon double, lat double")
-    got = {(r["site_id"], r["point_id"]): r["in_core"] for r in points_in_coverage(sdf, pdf).collect()}
+    got = {(r["site_id"], r["point_id"]): r["in_core"] for r in points_in_coverage(site_shapes(sdf), pdf).collect()}
     R = 6378137.0
     merc = lambda lon, lat: (math.radians(lon) * R, math.log(math.tan(math.pi / 4 + math.radians(lat) / 2)) * R)
 

@@ -18,13 +18,16 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from towerlens.operators.overlay import overlay
 
 EARTH_RADIUS = 6378137.0
 SIDES = 64
@@ -39,18 +42,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def parse_wkt(col: str | Column) -> Column:
     """POLYGON or MULTIPOLYGON WKT to nested coordinate arrays; NULL when the text does not parse."""
-    c = F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
+    text = F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
     # JSON wants digits on both sides of the point
-    c = F.regexp_replace(F.regexp_replace(c, r"(?<![0-9])\.(?=[0-9])", "0."), r"(?<=[0-9])\.(?![0-9])", "")
-    kind = F.regexp_extract(c, r"^(MULTIPOLYGON|POLYGON)\s*\(", 1)
-    body = F.regexp_replace(c, r"^(MULTIPOLYGON|POLYGON)\s*", "")
-    pairs = F.regexp_replace(body, rf"({_NUMBER})\s+({_NUMBER})", "[$1,$2]")
-    json = F.translate(F.regexp_replace(pairs, r"\s+", ""), "()", "[]")
-    multi = F.from_json(json, POLYGONS)
-    single = F.from_json(json, "array<array<array<double>>>")
-    parsed = F.when(kind == "MULTIPOLYGON", multi).when(kind == "POLYGON", F.array(single))
-    well_formed = F.forall(F.flatten(F.flatten(parsed)), lambda v: (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull())
-    return F.when(c.rlike(_SHAPE) & F.coalesce(well_formed, F.lit(False)) & (F.size(F.flatten(F.flatten(parsed))) >= 3), parsed)
+    text = F.regexp_replace(F.regexp_replace(text, r"(?<![0-9])\.(?=[0-9])", "0."), r"(?<=[0-9])\.(?![0-9])", "")
+
+    def parse(c: Column) -> Column:
+        body = F.regexp_replace(c, r"^(MULTIPOLYGON|POLYGON)\s*", "")
+        pairs = F.regexp_replace(body, rf"({_NUMBER})\s+({_NUMBER})", "[$1,$2]")
+        json = F.translate(F.regexp_replace(pairs, r"\s+", ""), "()", "[]")
+        # One polygon is a list of one
+        json = F.when(c.startswith("MULTI"), json).otherwise(F.concat(F.lit("["), json, F.lit("]")))
+        return F.when(c.rlike(_SHAPE), F.from_json(json, POLYGONS))
+
+    def well_formed(parsed: Column) -> Column:
+        vertices = F.flatten(F.flatten(parsed))
+        pairs = F.forall(vertices, lambda v: (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull())
+        return F.when(F.coalesce(pairs, F.lit(False)) & (F.size(vertices) >= 3), parsed)
+    return bind(bind(text, parse), well_formed)
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def mercator_x(lon: Column) -> Column:
@@ -61,6 +74,11 @@ def mercator_y(lat: Column) -> Column:
     return F.log(F.tan(F.lit(math.pi / 4) + F.radians(lat) / 2)) * EARTH_RADIUS
 
 
+def unproject(points: np.ndarray) -> np.ndarray:
+    """(n, 2) Web Mercator metres to degrees."""
+    return np.degrees(np.column_stack([points[:, 0] / EARTH_RADIUS, 2 * np.arctan(np.exp(points[:, 1] / EARTH_RADIUS)) - np.pi / 2]))
+
+
 def project(polygons: Column) -> Column:
     """Every vertex of nested polygons to Web Mercator metres."""
     return F.transform(polygons, lambda part: F.transform(part, lambda ring: F.transform(
@@ -188,6 +206,14 @@ def clipped_area(polygons, clip: np.ndarray, origin=(0.0, 0.0)) -> float:
     return total
 
 
+def to_wkt(pieces: list[list[np.ndarray]]) -> str:
+    """MULTIPOLYGON of pieces, each its outer ring and its holes, in degrees; ten digits are well below a millimetre."""
+    if not pieces:
+        return "MULTIPOLYGON EMPTY"
+    ring = lambda r: "(" + ", ".join(f"{x:.10f} {y:.10f}" for x, y in [*r, r[0]]) + ")"
+    return "MULTIPOLYGON (" + ", ".join("(" + ", ".join(map(ring, piece)) + ")" for piece in pieces) + ")"
+
+
 COVERAGE_TYPE = StructType([StructField("core_km2", DoubleType()), StructField("extended_km2", DoubleType())])
 
 
@@ -202,3 +228,23 @@ def coverage_areas(polygons: pd.Series, cx: pd.Series, cy: pd.Series) -> pd.Data
         core.append(a5 / 1e6)
         ext.append((a5 + ring_area(small) - a1) / 1e6)
     return pd.DataFrame({"core_km2": core, "extended_km2": ext})
+
+
+OUTLINE_TYPE = StructType([StructField("core_wkt", StringType()), StructField("extended_wkt", StringType())])
+
+
+@F.pandas_udf(OUTLINE_TYPE)
+def coverage_outlines(cells: pd.Series, cx: pd.Series, cy: pd.Series) -> pd.DataFrame:
+    """Core area (cell within 5 km) and extended area (core and 1 km around the site) as WKT, per site.
+
+    Both come from one arrangement of the same edges, so the core lies within the extended area.
+    """
+    discs = [[regular_polygon(0.0, 0.0, r)] for r in (5000.0, 1000.0)]
+    found = []
+    for cell, *centre in zip(cells, cx, cy):
+        rings = [np.array([list(v) for v in ring]) - centre for part in cell for ring in part]
+        shapes = [rings, *discs]
+        core = overlay(shapes, lambda cell, far, near: cell & far)
+        extended = overlay(shapes, lambda cell, far, near: (cell & far) | near)
+        found.append([to_wkt([[unproject(r + centre) for r in piece] for piece in area]) for area in (core, extended)])
+    return pd.DataFrame(found, columns=["core_wkt", "extended_wkt"])

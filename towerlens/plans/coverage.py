@@ -36,10 +36,14 @@ CHAIN_A, CHAIN_B = "SUMMITMART", "DAILYMART"
 
 
 def site_shapes(sites: DataFrame) -> DataFrame:
-    """Distinct sites with projected centre (cx, cy) and projected cell polygons (NULL when unparsable)."""
+    """Distinct sites whose coverage cell parses, with projected centre (cx, cy) and cell polygons.
+
+    The result is stored, so that the cells are parsed once for all that uses them.
+    """
     rows = sites.dropDuplicates(["site_id"])
-    return rows.select("site_id", geo.mercator_x(F.col("lon")).alias("cx"), geo.mercator_y(F.col("lat")).alias("cy"),
-                       geo.project(geo.parse_wkt("wkt")).alias("cell"))
+    parsed = rows.select("site_id", geo.mercator_x(F.col("lon")).alias("cx"), geo.mercator_y(F.col("lat")).alias("cy"),
+                         geo.project(geo.parse_wkt("wkt")).alias("cell"))
+    return cut_lineage(parsed).where(F.col("cell").isNotNull())
 
 
 def unparsed_cells(sites: DataFrame) -> DataFrame:
@@ -47,22 +51,32 @@ def unparsed_cells(sites: DataFrame) -> DataFrame:
     return sites.dropDuplicates(["site_id"]).where(geo.parse_wkt("wkt").isNull()).select("site_id", "wkt")
 
 
-def site_coverage(sites: DataFrame) -> DataFrame:
-    # Spread the NumPy clipping over all tasks; the site table is often a single file.
-    shapes = site_shapes(sites).where(F.col("cell").isNotNull()).repartition(
-        sites.sparkSession.sparkContext.defaultParallelism, "site_id")
+def _spread(shapes: DataFrame) -> DataFrame:
+    """NumPy geometry in all tasks; the site table is often a single file."""
+    return shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "site_id")
+
+
+def site_coverage(shapes: DataFrame) -> DataFrame:
+    """Core and extended area in km² of every site of :func:`site_shapes`."""
+    shapes = _spread(shapes)
     areas = geo.coverage_areas(F.col("cell"), F.col("cx"), F.col("cy"))
     return shapes.select("site_id", areas.alias("a")).select("site_id", "a.core_km2", "a.extended_km2")
 
 
-def points_in_coverage(sites: DataFrame, points: DataFrame) -> DataFrame:
+def coverage_polygons(shapes: DataFrame) -> DataFrame:
+    """Core and extended area of every site of :func:`site_shapes`, as polygons and in km²."""
+    at = [F.col(c) for c in ("cell", "cx", "cy")]
+    rows = _spread(shapes).select("site_id", geo.coverage_outlines(*at).alias("outline"), geo.coverage_areas(*at).alias("area"))
+    return rows.select("site_id", "outline.*", "area.*")
+
+
+def points_in_coverage(shapes: DataFrame, points: DataFrame) -> DataFrame:
     """(site_id, point_id, in_core, in_extended) for points within any site's extended area.
 
-    Sites are exploded to the grid cells their 5 km disc touches (at most
+    ``shapes`` is from :func:`site_shapes`. Sites are exploded to the grid cells their 5 km disc touches (at most
     nine), each point falls in one grid cell, and only same-cell pairs are
     tested exactly.
     """
-    shapes = site_shapes(sites).where(F.col("cell").isNotNull())
     site_cells = shapes.select("*", F.explode(geo.grid_cells(F.col("cx"), F.col("cy"), CORE_RADIUS, GRID)).alias("g"))
     pts = points.select("point_id", geo.mercator_x(F.col("lon")).alias("px"), geo.mercator_y(F.col("lat")).alias("py"))
     pts = pts.withColumn("g", geo.grid_cell(F.col("px"), F.col("py"), GRID))
@@ -76,14 +90,36 @@ def points_in_coverage(sites: DataFrame, points: DataFrame) -> DataFrame:
             .agg(F.max("in_core").alias("in_core"), F.max("in_extended").alias("in_extended")))
 
 
-def outlets_in_coverage(sites: DataFrame, points: DataFrame) -> DataFrame:
+def outlets_in_coverage(shapes: DataFrame, points: DataFrame) -> DataFrame:
     outlets = valid_coordinates(points.where(F.col("kind") == "OUTLET")).select("point_id", "lon", "lat").distinct()
-    return points_in_coverage(sites, outlets).select("site_id", "point_id", "in_core")
+    return points_in_coverage(shapes, outlets).select("site_id", "point_id", "in_core")
+
 
+def outlet_assignment_check(shapes: DataFrame, points: DataFrame) -> DataFrame:
+    """Whether each outlet lies in the coverage area of the site that it is assigned to, and which site covers it if not.
 
-def minimarts_in_coverage(sites: DataFrame, points: DataFrame) -> DataFrame:
+    An outlet with several positions counts as covered where any of them is.
+    ``status`` is the first that applies of 'no position', 'no area' (the site
+    has no readable coverage cell), 'core', 'extended' and 'outside'.
+    """
+    outlets = points.where((F.col("kind") == "OUTLET") & F.col("site_id").isNotNull())
+    placed = valid_coordinates(points.where(F.col("kind") == "OUTLET")).select("point_id").distinct().withColumn("__placed", F.lit(True))
+    covering = outlets_in_coverage(shapes, points)
+    around = covering.groupBy("point_id").agg(F.count(F.lit(1)).alias("__sites"),
+                                              F.min(F.when(F.col("in_core"), F.col("site_id"))).alias("__core_site"))
+    known = shapes.select("site_id", F.lit(True).alias("__known"))
+    rows = (outlets.select("point_id", "site_id").distinct().join(placed, "point_id", "left").join(known, "site_id", "left")
+            .join(covering, ["site_id", "point_id"], "left").join(around, "point_id", "left"))
+    status = (F.when(F.col("__placed").isNull(), "no position").when(F.col("__known").isNull(), "no area")
+              .when(F.col("in_core"), "core").when(F.col("in_core").isNotNull(), "extended").otherwise("outside"))
+    return rows.withColumn("status", status).select(
+        "point_id", "site_id", "status", F.coalesce("__sites", F.lit(0)).cast("long").alias("covering_sites"),
+        F.when(F.col("status").isin("outside", "no area"), F.col("__core_site")).alias("suggested_site"))
+
+
+def minimarts_in_coverage(shapes: DataFrame, points: DataFrame) -> DataFrame:
     marts = valid_coordinates(points.where(F.col("kind") == "MINIMART")).select("point_id", "chain", "lon", "lat").distinct()
-    found = points_in_coverage(sites, marts.select("point_id", "lon", "lat").distinct())
+    found = points_in_coverage(shapes, marts.select("point_id", "lon", "lat").distinct())
     return found.join(marts.select("point_id", "chain").distinct(), "point_id").select("site_id", "point_id", "chain")
 
 
@@ -193,14 +229,19 @@ def _sites(spark, data_dir):
     return read_table(spark, data_dir, "site_ref")
 
 
+def _shapes(spark, data_dir):
+    return site_shapes(_sites(spark, data_dir))
+
+
 def _master(spark, data_dir, area="core"):
     t = {n: read_table(spark, data_dir, n) for n in
          ("site_ref", "topups", "channel_ref", "locations", "cell_ref", "pos_points", "outlet_txns")}
     mix = recharge_plans.site_recharge_mix(recharge_plans.recharge_composition(
         t["topups"], t["channel_ref"], t["locations"], t["cell_ref"]))
-    pairs = outlets_in_coverage(t["site_ref"], t["pos_points"])
+    shapes = site_shapes(t["site_ref"])
+    pairs = outlets_in_coverage(shapes, t["pos_points"])
     revenue = outlet_plans.outlet_revenue_by_channel(t["pos_points"], t["outlet_txns"])
-    marts = minimarts_in_coverage(t["site_ref"], t["pos_points"])
+    marts = minimarts_in_coverage(shapes, t["pos_points"])
     return cut_lineage(site_master(t["site_ref"], mix, pairs, revenue, marts, area))
 
 
@@ -209,15 +250,23 @@ def run_unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return site_coverage(_sites(spark, data_dir))
+    return site_coverage(_shapes(spark, data_dir))
+
+
+def run_coverage_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage_polygons(_shapes(spark, data_dir))
+
+
+def run_outlet_assignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlet_assignment_check(_shapes(spark, data_dir), read_table(spark, data_dir, "pos_points"))
 
 
 def run_outlets_in_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outlets_in_coverage(_sites(spark, data_dir), read_table(spark, data_dir, "pos_points"))
+    return outlets_in_coverage(_shapes(spark, data_dir), read_table(spark, data_dir, "pos_points"))
 
 
 def run_minimarts_in_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return minimarts_in_coverage(_sites(spark, data_dir), read_table(spark, data_dir, "pos_points"))
+    return minimarts_in_coverage(_shapes(spark, data_dir), read_table(spark, data_dir, "pos_points"))
 
 
 def run_site_master(spark: SparkSession, data_dir: str) -> DataFrame:
