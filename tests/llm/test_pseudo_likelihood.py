@@ -8,13 +8,36 @@ import pytest
 from pyspark.sql import functions as F
 
 from towerlens.llm import pseudo_likelihood
-from towerlens.llm.pseudo_likelihood import (BUCKETS, CLASSES, N_WEIGHTS, _masked, frequent_words, log_probability, predict,
-                                             score, start_weights, train, views)
+from towerlens.llm.pseudo_likelihood import (BUCKETS, CLASSES, EDGE, GROUPS, N_WEIGHTS, SIDE, Portion, _masked, learn_words,
+                                             log_probability, predict, score, start_weights, train, views, word_counts)
+
+
+def portion_of(*texts):
+    """Texts given as classes."""
+    return Portion(np.concatenate(texts).astype(np.int16), np.zeros(sum(map(len, texts))), np.array(list(map(len, texts))), [])
+
+
+def plain_score(weights, classes):
+    """Summed log-probability of a text's classes, word by word."""
+    softmax = lambda x: np.exp(x) / np.exp(x).sum()
+    padded, total = [EDGE] * SIDE + classes + [EDGE] * SIDE, 0.0
+    for at, c in enumerate(classes, SIDE):
+        around = [padded[at + d] for d in range(-SIDE, SIDE + 1) if d]
+        hidden = np.append(np.tanh(sum(weights["context"][k][a].astype(float) for k, a in enumerate(around))), 1)
+        total += math.log(softmax(hidden @ weights["group"])[c // GROUPS])
+        total += math.log(softmax(hidden @ weights["member"][c // GROUPS])[c % GROUPS])
+    return total
+
+
+def test_context_of_neighbouring_texts_is_apart():
+    context, target = _masked(portion_of([1, 2], [], [3]))
+    assert target.tolist() == [1, 2, 3]
+    assert context.tolist() == [[EDGE, EDGE, 2, EDGE], [EDGE, 1, EDGE, EDGE], [EDGE] * 4]
 
 
 def test_slope_is_the_gradient_and_probabilities_sum_to_one():
     flat = start_weights().astype(np.float64)
-    context, target = _masked([[5, 900, 33, 5, 1], [1023]])
+    context, target = _masked(portion_of([5, 900, 33, 5, 1], [1023]))
     slope = np.zeros(N_WEIGHTS)
     predict(views(flat), context, target, views(slope))
     for i in [*np.flatnonzero(slope)[::2500], *np.argsort(-abs(slope))[:5]]:
@@ -36,7 +59,7 @@ def test_held_out_sentences_score_above_shuffled_ones(spark):
             out.append("w%d" % ((int(out[-1][1:]) * 3 + draw.randrange(3)) % 40))
         return out
     docs = spark.createDataFrame([(" ".join(text()),) for _ in range(4000)], "text string").repartition(3)
-    vocabulary = frequent_words(docs)
+    vocabulary = learn_words(word_counts(docs))
     weights = train(docs, vocabulary)
     pairs = []
     for _ in range(200):
@@ -55,16 +78,20 @@ def test_every_word_has_its_own_probability(spark, monkeypatch, known):
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[0]), (900, texts[1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2).cache()
     counts = Counter(w.encode() for _, t in rows for w in t.split())
-    vocabulary = frequent_words(docs)
+    top = [w for w, _ in sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:CLASSES - BUCKETS]]
+    classes = {w: top.index(w) if w in top else CLASSES - BUCKETS + zlib.crc32(w) % BUCKETS for w in counts}
     sizes = Counter()
     for w, n in counts.items():
-        sizes[zlib.crc32(w) % BUCKETS] += n * (w not in vocabulary)
-    share = {w: 0 if w in vocabulary else math.log(n / sizes[zlib.crc32(w) % BUCKETS]) for w, n in counts.items()}
-    of_classes = docs.select("text", log_probability(docs, F.col("text"), train(docs, vocabulary), vocabulary)["log_prob"].alias("log_prob"))
-    want = {r.text: r.log_prob + sum(share[w.encode()] for w in r.text.split()) for r in of_classes.collect()}
+        sizes[classes[w]] += n
+    weights = views(train(docs, learn_words(word_counts(docs))))
+    want = {}
+    for _, t in rows:
+        words = [w.encode() for w in t.split()]
+        want[t] = plain_score(weights, [classes[w] for w in words]) + sum(math.log(counts[w] / sizes[classes[w]]) for w in words)
     found = score(docs).collect()
-    assert sorted((r.doc_id, r.text) for r in found) == sorted(rows)
-    assert all(abs(r.log_prob - want[r.text]) < 0.01 for r in found)
+    assert sorted(r.doc_id for r in found) == sorted(i for i, _ in rows)
+    texts = dict(rows)
+    assert all(abs(r.log_prob - want[texts[r.doc_id]]) < 0.01 and r.n_words == 50 for r in found)
 
 
 def test_odd_rows(odd_rows):

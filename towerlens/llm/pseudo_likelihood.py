@@ -11,7 +11,7 @@ The most frequent words are classes of the network of their own; the others
 share classes. The probability of such a word is that of its class times the
 word's share of all words in the class. The shares come from the counts of all
 words, a table that grows with the documents: tasks hold the counts of frequent
-words, those of the rest are joined to the words of each document.
+words, and list the others of each document for a join with the rest.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,16 +62,18 @@ def _most_frequent(counts: DataFrame) -> dict[bytes, int]:
     return {bytes(r["word"]): r["count"] for r in top}
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
-    """Class of each of the most frequent words, counted over whole texts of all documents; ties go by the word."""
-    return {w: i for i, w in enumerate(_most_frequent(word_counts(docs, text_col)))}
+class Vocabulary(NamedTuple):
+    """What every task knows of words: place, class and log-share of the frequent ones, and the log-size of shared classes."""
 
+    places: dict[bytes, int]
+    classes: np.ndarray
+    shares: np.ndarray
+    sizes: np.ndarray
 
-def known_shares(counts: DataFrame, top: dict[bytes, int]) -> tuple[dict[bytes, float], np.ndarray]:
-    """Log-share of up to ``KNOWN`` frequent words in their classes, and the log-size of each shared class.
 
-    ``top`` has the counts of the words with classes of their own, whose share is all of it.
-    """
+def learn_words(counts: DataFrame) -> Vocabulary:
+    """Vocabulary of up to ``KNOWN`` frequent words from the counts of all words."""
+    top = _most_frequent(counts)
     sizes = np.zeros(BUCKETS)
     for r in counts.groupBy((F.crc32("word") % BUCKETS).alias("bucket")).agg(F.sum("count").alias("size")).collect():
         sizes[r["bucket"]] = r["size"]
@@ -85,10 +87,13 @@ def known_shares(counts: DataFrame, top: dict[bytes, int]) -> tuple[dict[bytes,
         if words > KNOWN:
             break
         least = r["level"]
-    known = counts.where(level >= least).toArrow() if least is not None else None
-    shares = {} if known is None else {w: math.log(n) - sizes[zlib.crc32(w) % BUCKETS].item()
-                                       for w, n in zip(known["word"].to_pylist(), known["count"].to_pylist())}
-    return shares | dict.fromkeys(top, 0.0), sizes
+    known = counts.where(level >= least).toArrow().to_pydict() if least is not None else {"word": [], "count": []}
+    others = {w: n for w, n in zip(known["word"], known["count"]) if w not in top}
+    buckets = np.array([zlib.crc32(w) % BUCKETS for w in others], np.int64)
+    return Vocabulary(
+        {w: i for i, w in enumerate([*top, *others])},
+        np.concatenate([np.arange(len(top)), CLASSES - BUCKETS + buckets]).astype(np.int16),
+        np.concatenate([np.zeros(len(top)), np.log(np.array(list(others.values()), float)) - sizes[buckets]]), sizes)
 
 
 def start_weights(seed: int = 7) -> np.ndarray:
@@ -106,9 +111,44 @@ def views(flat: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
-def classes_of(text: bytes | None, vocabulary: dict[bytes, int]) -> list[int]:
-    get, known = vocabulary.get, CLASSES - BUCKETS
-    return [c if (c := get(w)) is not None else known + zlib.crc32(w) % BUCKETS for w in (text or b"").split()]
+class Portion(NamedTuple):
+    """Words of whole texts: their classes and log-shares, the words per text, and each text's words that no task knows."""
+
+    classes: np.ndarray
+    shares: np.ndarray
+    sizes: np.ndarray
+    rare: list[list[bytes]]
+
+
+def portions(texts: Iterable[bytes | None], vocabulary: Vocabulary) -> Iterator[Portion]:
+    """Whole texts, split into words once, together until they have enough words to compute with.
+
+    The share of a rare word is that of one that occurs once.
+    """
+    get = vocabulary.places.get
+    places: list[int] = []
+    sizes: list[int] = []
+    rare: list[list[bytes]] = []
+
+    def portion() -> Portion:
+        at = np.array(places, np.int64)
+        unknown = np.flatnonzero(at < 0)
+        buckets = np.array([zlib.crc32(w) % BUCKETS for own in rare for w in own], np.int64)
+        classes, shares = (np.append(known, 0)[at] for known in (vocabulary.classes, vocabulary.shares))
+        classes[unknown], shares[unknown] = CLASSES - BUCKETS + buckets, -vocabulary.sizes[buckets]
+        return Portion(classes.astype(np.int16), shares, np.array(sizes, np.int64), rare)
+
+    for text in texts:
+        words = (text or b"").split()
+        own = [get(w, -1) for w in words]
+        places += own
+        sizes.append(len(own))
+        rare.append([w for w, at in zip(words, own) if at < 0] if -1 in own else [])
+        if len(places) >= 16 * STEP:
+            yield portion()
+            places, sizes, rare = [], [], []
+    if sizes:
+        yield portion()
 
 
 def _soft(logits: np.ndarray) -> np.ndarray:
@@ -166,28 +206,16 @@ def predict(weights: dict[str, np.ndarray], context: np.ndarray, target: np.ndar
     return logs
 
 
-def _masked(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _masked(portion: Portion) -> tuple[np.ndarray, np.ndarray]:
     """Context classes and target class of every word of the texts."""
-    edge = [EDGE] * SIDE
-    line = np.array([c for t in texts for c in (*edge, *t)] + edge, np.int16)
-    at = np.flatnonzero(line != EDGE)
-    return np.stack([line[at + d] for d in range(-SIDE, SIDE + 1) if d], 1), line[at]
+    n = len(portion.sizes)
+    at = np.arange(len(portion.classes)) + SIDE * (np.repeat(np.arange(n), portion.sizes) + 1)
+    line = np.full(len(at) + SIDE * (n + 1), EDGE, np.int16)
+    line[at] = portion.classes
+    return np.stack([line[at + d] for d in range(-SIDE, SIDE + 1) if d], 1), portion.classes
 
 
-def _portions(texts: Iterator[bytes | None], vocabulary: dict[bytes, int]) -> Iterator[list[list[int]]]:
-    """Whole texts as classes, together until they have enough words to compute with."""
-    portion, words = [], 0
-    for text in texts:
-        portion.append(classes_of(text, vocabulary))
-        words += len(portion[-1])
-        if words >= 16 * STEP:
-            yield portion
-            portion, words = [], 0
-    if portion:
-        yield portion
-
-
-def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = ROUNDS, text_col: str = "text") -> np.ndarray:
+def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, text_col: str = "text") -> np.ndarray:
     """Weights of the network after all documents have been seen once."""
     weights = start_weights()
     share = F.pmod(F.xxhash64(text_col), F.lit(rounds))
@@ -200,7 +228,7 @@ def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = ROUNDS, t
             square, slope = np.full(N_WEIGHTS, 1e-2, np.float32), np.zeros(N_WEIGHTS, np.float32)
             layers, slopes = views(flat), views(slope)
             for batch in batches:
-                for portion in _portions((t.as_py() for t in batch["text"]), words):
+                for portion in portions((t.as_py() for t in batch["text"]), words):
                     context, target = _masked(portion)
                     for at in range(0, len(target), STEP):
                         slope[:] = 0
@@ -224,83 +252,51 @@ def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = ROUNDS, t
     return weights
 
 
-def log_probability(docs: DataFrame, text: Column, weights: np.ndarray, vocabulary: dict[bytes, int],
-                    shares: Broadcast | None = None) -> Column:
-    """Struct (n_words, log_prob) of a text: its words and the sum of the log-probabilities of their classes.
+def log_probability(docs: DataFrame, text: Column, weights: np.ndarray, vocabulary: Vocabulary) -> Column:
+    """Struct (n_words, log_prob, rare) of a text: its words, the sum of their log-probabilities, and the rare ones.
 
-    With ``shares``, what :func:`known_shares` returns, the log-shares of the
-    words are added; words that it does not hold count as if they occurred once.
+    Rare words, which the vocabulary does not hold, count as if they occurred once.
     """
     sent = docs.sparkSession.sparkContext.broadcast((weights, vocabulary))
 
-    @F.pandas_udf("n_words long, log_prob double")
+    @F.pandas_udf("n_words long, log_prob double, rare array<binary>")
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         flat, words = sent.value
         layers = views(flat)
-        known, rest = shares.value if shares else ({}, None)
-        rest, get = None if rest is None else (-rest).tolist(), known.get
         for batch in texts:
-            sizes, sums = [], []
-            for portion in _portions(batch, words):
+            found = []
+            for portion in portions(batch, words):
                 context, target = _masked(portion)
                 logs = [predict(layers, context[at:at + STEP], target[at:at + STEP]) for at in range(0, len(target), STEP)]
-                sizes.append(np.array([len(t) for t in portion]))
-                own = np.repeat(np.arange(len(portion)), sizes[-1])
-                sums.append(np.bincount(own, np.concatenate([np.empty(0), *logs]), len(portion)))
-            logs = np.concatenate([np.empty(0), *sums])
-            if rest is not None:
-                logs += [sum([s if (s := get(w)) is not None else rest[zlib.crc32(w) % BUCKETS] for w in (t or b"").split()])
-                         for t in batch]
-            yield pd.DataFrame({"n_words": np.concatenate([np.empty(0, np.int64), *sizes]), "log_prob": logs})
+                own = np.repeat(np.arange(len(portion.sizes)), portion.sizes)
+                sums = np.bincount(own, np.concatenate([np.empty(0), *logs]) + portion.shares, len(portion.sizes))
+                found.append(pd.DataFrame({"n_words": portion.sizes, "log_prob": sums, "rare": portion.rare}))
+            yield pd.concat(found) if found else pd.DataFrame({"n_words": [], "log_prob": [], "rare": []})
     return of(text.cast("binary"))
 
 
-def rare_word_logs(keyed: DataFrame, counts: DataFrame, shares: Broadcast) -> DataFrame:
-    """(__key, __rare): the summed log-counts of those words of a text that ``shares`` does not hold.
-
-    ``keyed`` has ``__key`` and a binary ``text``; rows with the same key have
-    the same text. Keys whose sum is 0 may be missing.
-    """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shares.value[0]
-        for batch in batches:
-            keys, words, times = [], [], []
-            for key, text in zip(batch["__key"].to_pylist(), batch["text"]):
-                found = Counter([w for w in (text.as_py() or b"").split() if w not in known])
-                keys += [key] * len(found)
-                words += found
-                times += found.values()
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(words, pa.binary()), pa.array(times, pa.int32())],
-                                  ["__key", "word", "times"])
-
-    # a word that occurs once has the log-count 0
-    return (keyed.mapInArrow(pairs, "__key long, word binary, times int").join(counts.where("count > 1"), "word")
-            .dropDuplicates(["word", "__key"])
-            .groupBy("__key").agg(F.sum(F.col("times") * F.ln("count")).alias("__rare")))
-
-
 def score(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_words``, ``log_prob`` and ``log_prob_per_word``, by a network trained on the same documents.
+    """``docs`` without their texts, with ``log_prob_per_word``, ``log_prob`` and ``n_words``, by a network trained on them.
 
     Texts without words, null ones included, have log-probability 0 and none
     per word. Input columns with the names of results are replaced.
     """
-    docs = docs.drop(*[c for c in ("n_words", "log_prob", "log_prob_per_word") if c != text_col])
+    results = ("log_prob_per_word", "log_prob", "n_words")
     counts = cut_lineage(word_counts(docs, text_col))
-    top = _most_frequent(counts)
-    vocabulary = {w: i for i, w in enumerate(top)}
+    vocabulary = learn_words(counts)
     weights = train(docs, vocabulary, text_col=text_col)
-    shares = docs.sparkSession.sparkContext.broadcast(known_shares(counts, top))
-    # the other columns spread the copies of a text
-    key = F.xxhash64(text_col, *[name for name, kind in docs.dtypes if name != text_col and "map<" not in kind])
-    rare = rare_word_logs(docs.select(key.alias("__key"), F.col(text_col).cast("binary").alias("text")), counts, shares)
-    scored = (docs.withColumn("__key", key).withColumn("__s", log_probability(docs, F.col(text_col), weights, vocabulary, shares))
-              .select(*docs.columns, "__key", "__s.*"))
-    return (scored.join(rare, "__key", "left")
-            .withColumn("log_prob", F.col("log_prob") + F.coalesce("__rare", F.lit(0.0))).drop("__key", "__rare")
-            .withColumn("log_prob_per_word", F.try_divide("log_prob", "n_words")))
+    kept = [c for c in docs.columns if c not in (text_col, *results)]
+    # Stored, so that each text is read once; the row numbers last as long as what is stored.
+    scored = cut_lineage(docs.select(*kept, F.monotonically_increasing_id().alias("__row"),
+                                     log_probability(docs, F.col(text_col), weights, vocabulary).alias("__s")))
+    # A word that occurs once has the log-count 0.
+    rare = (scored.select("__row", F.explode("__s.rare").alias("word")).join(counts.where("count > 1"), "word")
+            .groupBy("__row").agg(F.sum(F.ln("count")).alias("__rare")))
+    log_prob = F.col("__s.log_prob") + F.coalesce("__rare", F.lit(0.0))
+    return scored.join(rare, "__row", "left").select(
+        *kept, F.try_divide(log_prob, F.col("__s.n_words")).alias(results[0]), log_prob.alias(results[1]), F.col("__s.n_words").alias(results[2]))
 
 
 def run_pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the summed and the mean log-probability of its words."""
-    return score(documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "n_words", "log_prob", "log_prob_per_word")
+    """Every document with the mean and the summed log-probability of its words."""
+    return score(documents(spark, data_dir).select("doc_id", "text"))
