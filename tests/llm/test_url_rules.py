@@ -1,6 +1,7 @@
 """Addresses and labels here are made up for the tests."""
 
 import re
+import time
 
 from towerlens.llm.url_rules import LISTED, judge_urls, run_url_filter
 from towerlens.sources import read_table
@@ -59,3 +60,14 @@ def test_rules_are_learned_from_combinations(spark):
         assert (found[1000 + i].host, found[1000 + i].path, found[1000 + i].rule) == by_hand(url)
     assert {r.verdict for r in judge_urls(pages, labels.limit(0)).collect()} == {"allow"}
     assert judge_urls(pages.limit(0), labels).count() == 0
+
+
+def test_pages_that_share_many_tokens(spark):
+    names = "&".join(f"name{i}=1" for i in range(25))
+    for good in (0, 12):   # with good pages among them, no token is sure by itself
+        urls = [(f"http://bad{i}.org/x?{names}", 0) for i in range(20)] + [(f"http://fine{i}.org/x?{names}", 1) for i in range(good)]
+        pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)] + [(-1, "http://new.org/?name7=2"), (-2, "http://new.net/")], "page_id long, url string")
+        labels = spark.createDataFrame([(i, q, 0) for i, (_, q) in enumerate(urls)], "doc_id long, quality int, toxic int")
+        start = time.time()
+        blocked = {r.page_id for r in judge_urls(pages, labels).where("verdict = 'block'").collect()}
+        assert blocked == (set() if good else {-1, *range(20)}) and time.time() - start < 30

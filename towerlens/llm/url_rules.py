@@ -55,34 +55,57 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
                                      named("path:", segments), named("name:", F.coalesce(names, F.array()))))
 
 
+def token_classes(baskets: DataFrame, min_bad: int, min_confidence: float) -> DataFrame:
+    """(token, class, sure) of the tokens that ``min_bad`` bad pages or more have; others can't be part of a rule.
+
+    Tokens that occur on the same pages throughout share a class, named by the
+    first of them. ``sure`` tokens mark bad pages by themselves. The pages of a
+    token are compared by their number and two 64-bit sums.
+    """
+    page = [F.xxhash64(F.lit(seed), "page") for seed in (1, 2)]
+    of_token = (baskets.select(F.explode("tokens").alias("token"), "bad", *[h.alias(f"h{i}") for i, h in enumerate(page)])
+                .groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("n_bad"), F.bit_xor("h0").alias("a"), F.bit_xor("h1").alias("b"))
+                .where(F.col("n_bad") >= min_bad))
+    first = of_token.groupBy("n", "a", "b").agg(F.min("token").alias("class"))
+    return of_token.join(first, ["n", "a", "b"]).select("token", "class", (F.col("n_bad") >= min_confidence * F.col("n")).alias("sure"))
+
+
 def matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pairs of ``baskets`` (basket, tokens) and ``rules`` (antecedent, confidence) whose tokens all occur in the basket."""
+    """Rows of ``baskets`` (basket, tokens) for which all tokens of a rule (antecedent) occur; each rule is filed under its rarest token."""
     parts = rules.withColumn("token", F.explode("antecedent"))
     counts = baskets.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    filed = (parts.join(counts, "token").groupBy("antecedent", "confidence").agg(F.min_by("token", "count").alias("token")))
+    filed = parts.join(counts, "token").groupBy("antecedent").agg(F.min_by("token", "count").alias("token"))
     return (baskets.withColumn("token", F.explode("tokens")).join(filed, "token")
             .where(F.size(F.array_except("antecedent", "tokens")) == 0).drop("token"))
 
 
-def learn_rules(baskets: DataFrame, min_bad: int = MIN_BAD_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(antecedent, confidence): token combinations that mark bad pages.
+def as_classes(baskets: DataFrame, key: str, classes: DataFrame) -> DataFrame:
+    """(key, tokens) with the tokens of each basket replaced by their classes; tokens without one are left out."""
+    return (baskets.select(key, F.explode("tokens").alias("token")).join(classes, "token")
+            .groupBy(key).agg(F.collect_set("class").alias("tokens")))
+
+
+def learn_rules(baskets: DataFrame, min_bad: int = MIN_BAD_PAGES, min_confidence: float = MIN_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
+    """Rules (antecedent) that mark bad pages, as combinations of token classes, and the classes (token, class).
 
-    ``baskets`` has ``tokens`` and a boolean ``bad`` for every labelled page. A
-    combination needs ``min_bad`` bad pages, however many pages are labelled.
-    With fewer labelled pages than that there are no rules.
+    ``baskets`` has ``page``, ``tokens`` and a boolean ``bad`` for every
+    labelled page. A rule needs ``min_bad`` bad pages, however many pages are
+    labelled. Tokens that are sure by themselves are rules; FP-growth looks for
+    combinations of the others only, as a sure token adds nothing to one.
     """
-    items = F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens"))
-    baskets = cut_lineage(baskets.select(items.alias("items")))
-    labelled = baskets.count()
-    if labelled < min_bad:
-        return baskets.select(F.col("items").alias("antecedent"), F.lit(1.0).alias("confidence")).limit(0)
+    baskets = cut_lineage(baskets)
+    classes = cut_lineage(token_classes(baskets, min_bad, min_confidence))
+    single = classes.where("sure").select(F.array("class").alias("antecedent")).distinct()
+    # A page without any of these tokens can't be part of a combination.
+    items = as_classes(baskets, "page", classes.where("not sure")).join(baskets.select("page", "bad"), "page")
+    items = cut_lineage(items.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")))
+    pages = items.count()
+    if pages < min_bad:
+        return single, classes
     # the share is rounded up to whole pages; half a page less keeps it from ending one too high
-    model = FPGrowth(itemsCol="items", minSupport=(min_bad - 0.5) / labelled, minConfidence=min_confidence).fit(baskets)
-    rules = cut_lineage(model.associationRules.where(F.col("consequent")[0] == BAD).select("antecedent", "confidence"))
-    wider = (matches(rules.select(F.struct("antecedent", "confidence").alias("basket"), F.col("antecedent").alias("tokens")), rules)
-             .where((F.size("antecedent") < F.size("basket.antecedent")) & (F.col("confidence") >= F.col("basket.confidence")))
-             .select(F.col("basket.antecedent").alias("antecedent")))
-    return rules.join(wider, "antecedent", "left_anti")
+    model = FPGrowth(itemsCol="items", minSupport=(min_bad - 0.5) / pages, minConfidence=min_confidence).fit(items)
+    mined = model.associationRules.where(F.col("consequent")[0] == BAD).select("antecedent")
+    return cut_lineage(single.unionByName(mined)), classes
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -99,10 +122,11 @@ def judge_urls(pages: DataFrame, labels: DataFrame, id_col: str = "page_id", url
               .agg(F.max((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).alias("bad")))
     host, path = url_parts(F.col(url_col))
     known = pages.select(F.col(id_col).alias("id"), url_tokens(F.col(url_col), host, path).alias("tokens"))
-    rules = learn_rules(known.join(marked, F.col("id") == F.col("doc_id")).select(F.coalesce("tokens", F.array()).alias("tokens"), "bad"))
+    labelled = known.join(marked, F.col("id") == F.col("doc_id")).where("tokens is not null")
+    rules, classes = learn_rules(labelled.select(F.monotonically_increasing_id().alias("page"), "tokens", "bad"))
     urls = (pages.where(F.col(url_col).isNotNull()).groupBy(F.col(url_col).alias("basket")).agg(F.lit(1))
             .select("basket", url_tokens(F.col("basket"), *url_parts(F.col("basket"))).alias("tokens")))
-    blocked = matches(urls, rules).select(F.col("basket").alias("__url")).distinct()
+    blocked = matches(as_classes(urls, "basket", classes), rules).select(F.col("basket").alias("__url")).distinct()
     listed = listed_rule(F.col("host"), F.col("path"))
     return (pages.withColumns({"host": host, "path": path}).withColumn("__listed", listed)
             .join(blocked, F.col(url_col) == F.col("__url"), "left")
