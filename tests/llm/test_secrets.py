@@ -2,6 +2,7 @@
 
 import base64
 import re
+import time
 
 import pytest
 
@@ -71,6 +72,24 @@ def test_written_forms_of_keys(key, gap):
     assert redact(f"data: {whole}\nnext: words") == "data: [secret]\nnext: words"
 
 
+def test_many_candidates_in_a_long_text():
+    # Public keys made up for the test: an algorithm, then a bit string. A private key comes last.
+    public = base64.b64encode(der(0x30, der(0x30, der(0x06, b"\x2b\x65\x70")) + der(0x03, bytes(range(250))))).decode().rstrip("=")
+    private = base64.b64encode(MADE_UP_KEY).decode()
+    start = time.time()
+    assert [k for k, *_ in find_secrets(f"{public}\nplain words follow " * 10000 + private)] == ["key"]
+    ssh = base64.b64encode(b"openssh-key-v1\0" + b"\0\0\xff\xff" * 30).decode()
+    assert find_secrets(f"{ssh}\nplain words " * 3000) == []
+    assert time.time() - start < 10
+
+
+def test_key_far_into_an_encoded_bundle():
+    part = "-----BEGIN CERTIFICATE-----\n" + "QUJD" * 16 + "\n-----END CERTIFICATE-----\n"
+    bundle = part * 3000 + f"-----BEGIN PRIVATE KEY-----\n{base64.b64encode(MADE_UP_KEY).decode()}\n-----END PRIVATE KEY-----"
+    whole = base64.b64encode(bundle.encode()).decode()
+    assert redact(f"a {whole} b") == "a [secret] b"
+
+
 def test_odd_rows_stay(odd_rows):
     assert redact_secrets(odd_rows).exceptAll(odd_rows).count() == 0
     assert redact_secrets(odd_rows.limit(0)).count() == 0

@@ -12,7 +12,7 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +36,13 @@ BREAK = r"(?:\s|\\+[nrt])"
 # Encoded bytes that start like an ASN.1 sequence (30 8x), like "openssh-key-v1" or like "-----BEGIN".
 ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?:M[C-I]|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/_-]{30,}")
 LINES = re.compile(rf"[A-Za-z0-9+/_-]+(?:{BREAK}+[A-Za-z0-9+/_-]+)*={{0,2}}")
-# Room for any key whose length takes two bytes, encoded twice.
-MAX_ENCODED = 1 << 18
+# What may still be followed by encoded bytes where a text was cut.
+GAP = re.compile(rf"{BREAK}*\\*")
+# A private key says its length and version in its first bytes; nothing else is decoded further.
+HEAD_BYTES = 16
+# No name and no key in an OpenSSH key is longer; a larger number means that it is none.
+MAX_NAME, MAX_FIELD = 1 << 8, 1 << 16
+TEXT_BYTES = re.compile(rb"[\t\n\r\x20-\x7e]*")
 PEM_END = re.compile(rf"{BREAK}*-----END [A-Z0-9 ]+-----")
 HEX_KEY = re.compile("(?<![0-9A-Fa-f])30(?:[0-7][0-9A-Fa-f]|8[1-4])[0-9A-Fa-f]{60,}")
 OPENSSH = b"openssh-key-v1\0"
@@ -56,6 +61,16 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     return (tag, at, at + size) if at + size <= end else None
 
 
+def _asn1_claim(head: bytes) -> int:
+    """Bytes that a private key with these first bytes has, or 0: a sequence that begins with version 0 or 1."""
+    if len(head) < HEAD_BYTES or head[0] != 0x30:
+        return 0
+    more = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if more > 4 or head[2 + more:4 + more] != b"\x02\x01" or head[4 + more] > 1:
+        return 0
+    return 2 + more + (int.from_bytes(head[2:2 + more]) if more else head[1])
+
+
 def _asn1_key_size(data: bytes) -> int:
     """Bytes of the private key that ``data`` starts with, or 0: a sequence of a version and what the format needs.
 
@@ -84,27 +99,34 @@ def _asn1_key_size(data: bytes) -> int:
     return outer[2] if fits else 0
 
 
-def _openssh_key_size(data: bytes) -> int:
-    """Bytes of the OpenSSH key that ``data`` starts with, or 0.
+def _openssh_key_size(read: Callable[[int], bytes]) -> int:
+    """Bytes of the OpenSSH key that ``read`` returns the first so many bytes of, or 0.
 
     After the magic string come cipher, key derivation and its options, the
     number of keys, their public parts and the private part, each but the
     number with its length in front.
     """
-    if not data.startswith(OPENSSH):
-        return 0
     at = len(OPENSSH)
+    if read(at) != OPENSSH:
+        return 0
+
+    def number() -> int:
+        data = read(at + 4)
+        return int.from_bytes(data[at:]) if len(data) == at + 4 else MAX_FIELD + 1
+
     for _ in range(3):
-        at += 4 + int.from_bytes(data[at:at + 4])
-    keys = int.from_bytes(data[at:at + 4])
+        if (size := number()) > MAX_NAME:
+            return 0
+        at += 4 + size
+    keys = number()
     if not 1 <= keys <= 16:
         return 0
     at += 4
     for _ in range(keys + 1):
-        if at + 4 > len(data):
+        if (size := number()) > MAX_FIELD:
             return 0
-        at += 4 + int.from_bytes(data[at:at + 4])
-    return at if at <= len(data) else 0
+        at += 4 + size
+    return at if len(read(at)) == at else 0
 
 
 def _decoded(run: str) -> bytes:
@@ -113,30 +135,54 @@ def _decoded(run: str) -> bytes:
     return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
-def _encoded_size(run: str, size: int) -> int:
-    """Characters at the start of ``run``, line breaks and padding included, that encode ``size`` bytes."""
-    return re.match(r"(?:%s*[A-Za-z0-9+/_-]){%d}=*" % (BREAK, -(-size * 4 // 3)), run).end()
+def _encoded_end(text: str, start: int, size: int) -> int:
+    """Where the characters from ``start`` on that encode ``size`` bytes end, line breaks and padding included."""
+    return re.compile(r"(?:%s*[A-Za-z0-9+/_-]){%d}=*" % (BREAK, -(-size * 4 // 3))).match(text, start).end()
+
+
+def _reader(text: str, start: int) -> Callable[[int], bytes]:
+    """Function for the first so many bytes that are encoded at ``start``, fewer if the encoded lines end before."""
+    data, until, ended = b"", 0, False
+
+    def read(size: int) -> bytes:
+        nonlocal data, until, ended
+        while len(data) < size and not ended:
+            # Room for line breaks; where they take more, it is doubled.
+            until = max(2 * until, 2 * size + 64)
+            run = LINES.match(text, start, start + until)
+            data = _decoded(run[0])
+            ended = start + until >= len(text) or not GAP.fullmatch(text, run.end(), start + until)
+        return data[:size]
+    return read
 
 
-def _pem_size(data: bytes) -> int:
-    """Bytes up to the end of the last private key in ``data``, if that is PEM text, or 0."""
-    if not data.startswith(b"-----BEGIN"):
+def _pem_size(read: Callable[[int], bytes]) -> int:
+    """Bytes up to the end of the last private key in encoded PEM text, however many parts it has, or 0."""
+    size = 1 << 12
+    while len(text := TEXT_BYTES.match(read(size))[0]) == size:
+        size *= 2
+    if not text.startswith(b"-----BEGIN"):
         return 0
-    text = data.decode("latin-1")
+    text = text.decode("ascii")
     end = max((end for _, end in _encoded_keys(text)), default=0)
     closing = PEM_END.match(text, end) if end else None
     return closing.end() if closing else end
 
 
 def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of the private keys in base64."""
+    """(start, end) of the private keys in base64. Of each candidate, only as much is decoded as its first bytes ask for."""
     at = 0
     while m := ENCODED.search(text, at):
-        run = LINES.match(text, m.start(), m.start() + MAX_ENCODED)[0]
-        data, at = _decoded(run), m.end()
-        if size := _asn1_key_size(data) or _openssh_key_size(data) or _pem_size(data):
-            at = m.start() + _encoded_size(run, size)
-            yield m.start(), at
+        start, at = m.start(), m.end()
+        read = _reader(text, start)
+        if m[0][0] == "M":
+            claim = _asn1_claim(read(HEAD_BYTES))
+            size = _asn1_key_size(read(claim)) if 0 < claim <= len(text) else 0
+        else:
+            size = _openssh_key_size(read) if m[0][0] == "b" else _pem_size(read)
+        if size:
+            at = _encoded_end(text, start, size)
+            yield start, at
 
 
 def _is_token_header(part: str) -> bool:
