@@ -229,7 +229,9 @@ def format_conversations(rows: DataFrame, template: str = TURNS) -> DataFrame:
             yield pd.DataFrame({"formatted": [f for f, _ in found],
                                 "learned": [[{"start": a, "end": b} for a, b in spans] for _, spans in found]})
 
-    return grouped.select("conv_id", render("messages").alias("r")).select("conv_id", "r.*")
+    # Otherwise Spark would gather and render a conversation again for every column that is used.
+    once = render.asNondeterministic()
+    return grouped.select("conv_id", once("messages").alias("r")).select("conv_id", "r.*")
 
 
 def turns_read_back(formatted: Column) -> Column:
