@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlens.llm.corpus import WORD, documents
-from towerlens.session import cut_lineage
+from towerlens.session import cut_lineage, export_dir
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -27,8 +27,8 @@ MAX_SYMBOLS_PER_WORD = 0.1
 MAX_REPEATED_LINES_PCT = 30
 WORD_CHARS = (2, 15)
 MAX_HOST_RATE = 0.5
-# Parts over which the documents of a host are spread when its verdict is joined back.
-HOST_PARTS = 64
+# Up to so many rejected hosts are sent to every task; beyond it, documents are joined to them by host.
+BROADCAST_HOSTS = 200_000
 # The prior counts as at least and at most so many documents.
 PRIOR_DOCS = (10.0, 1000.0)
 RULES = ("short", "repetitive", "symbols", "lines", "word_length")
@@ -96,14 +96,14 @@ def _failures(m: str) -> dict[str, Column]:
 
 
 def host_verdicts(judged: DataFrame, host_col: str) -> DataFrame:
-    """(host, host_rejected) from rows with a boolean column ``fail_<rule>`` per rule.
+    """(__host, __host_rejected) from rows with a boolean column ``__fail_<rule>`` per rule.
 
     For each rule, mean m and variance v of the hosts' failure rates give the
     prior Beta(m k, (1 - m) k) with k = m (1 - m) / v - 1, held within
     ``PRIOR_DOCS``. Rows without a host are passed over: they have no verdict.
     """
     hosts = (judged.where(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("__host"))
-             .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(f"fail_{r}").alias(r) for r in RULES]))
+             .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(f"__fail_{r}").alias(r) for r in RULES]))
     prior = hosts.agg(*[f(F.col(r) / F.col("n")).alias(f"{k}_{r}")
                         for r in RULES for k, f in (("mean", F.avg), ("var", F.var_pop))])
 
@@ -118,38 +118,45 @@ def host_verdicts(judged: DataFrame, host_col: str) -> DataFrame:
             .select("__host", (F.greatest(*map(rate, RULES)) > MAX_HOST_RATE).alias("__host_rejected")))
 
 
-def judge(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``docs`` with the counts of :func:`measures`, ``base_failed`` and ``kept``.
+def _judged(docs: DataFrame, host_col: str) -> DataFrame:
+    """``docs``, which have their measures in ``__m``, with ``__failed`` and ``__kept``.
+
+    ``docs`` is read twice and should be stored.
+    """
+    failures = {f"__fail_{r}": c for r, c in _failures("__m").items()}
+    hosts = host_verdicts(docs.select(F.col(host_col), *[c.alias(n) for n, c in failures.items()]), host_col)
+    rejected = cut_lineage(hosts.where("__host_rejected").select("__host"))
+    if rejected.count() <= BROADCAST_HOSTS:
+        rejected = F.broadcast(rejected)
+    # Beyond that, Spark splits the documents of a large host when it joins them.
+    failed = failures["__fail_short"] | failures["__fail_repetitive"]
+    return (docs.join(rejected, F.col(host_col) == F.col("__host"), "left")
+            .withColumns({"__failed": failed, "__kept": ~failed & F.col("__host").isNull()}).drop("__host"))
+
+
+def keep_good(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the text and host rules keep, with all their columns as they were.
+
+    Documents without a host are judged by their text alone.
+    """
+    # Every text is measured once, and written with its counts.
+    path = export_dir(docs.sparkSession, "measured")
+    docs.withColumn("__m", measures(F.col(text_col))).write.parquet(path)
+    return _judged(docs.sparkSession.read.parquet(path), host_col).where("__kept").select(*docs.columns)
+
+
+def judge(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """Id of every row of ``docs`` with the counts of :func:`measures`, ``base_failed`` and ``kept``.
 
     ``base_failed`` rejects short texts and texts that mostly repeat
     themselves. ``kept`` is false for these and for all documents of a
     rejected host. Documents without a host are judged by their text alone.
-    Input columns with the names of results are replaced.
     """
-    return judge_measured(docs.withColumn("__m", measures(F.col(text_col))), host_col)
-
-
-def judge_measured(docs: DataFrame, host_col: str) -> DataFrame:
-    """:func:`judge` for rows that have their measures in column ``__m``."""
-    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-    docs = docs.withColumn("__at", F.col(host_col)).withColumns({f"fail_{r}": c for r, c in _failures("__m").items()})
-    hosts = host_verdicts(docs, "__at")
-    failed = F.col("fail_short") | F.col("fail_repetitive")
-    # One host may hold a third of all documents: its verdict is copied, so that they need not meet in one task.
-    hosts = hosts.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    # Whole rows decide the part, so that copies of one text are spread as well.
-    row = F.xxhash64(*[F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind])
-    docs = docs.withColumn("__part", F.pmod(row, F.lit(HOST_PARTS)))
-    judged = docs.join(hosts, (F.col("__at") == F.col("__host")) & (F.col("__part") == F.col("__copy")), "left")
-    # One term, not two joined by "and": a filter on it stays behind the join, where the texts need not be measured again.
-    rejected = F.greatest(failed, F.coalesce("__host_rejected", F.lit(False)))
-    return (judged.withColumns({n: F.col(f"__m.{n}") for n in names})
-            .withColumns({"base_failed": failed, "kept": ~rejected})
-            .drop("__m", "__at", "__host", "__host_rejected", "__part", "__copy", *[f"fail_{r}" for r in RULES]))
+    measured = cut_lineage(docs.select(F.col(id_col), F.col(host_col).alias("__at"), measures(F.col(text_col)).alias("__m")))
+    return _judged(measured, "__at").select(id_col, "__m.*", F.col("__failed").alias("base_failed"), F.col("__kept").alias("kept"))
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts and the verdict of the text and host rules."""
-    measured = cut_lineage(documents(spark, data_dir).select("doc_id", "source", measures(F.col("text")).alias("__m")))
-    return judge_measured(measured, "source").select(
+    return judge(documents(spark, data_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
