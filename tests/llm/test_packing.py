@@ -68,6 +68,19 @@ def test_order_of_pieces_does_not_matter(spark):
     assert packed[0] == packed[1]
 
 
+def test_slices_of_one_task(spark, monkeypatch):
+    monkeypatch.setattr("towerlens.llm.packing.MAX_TASKS", 1)
+    pieces = spark.createDataFrame([(i, 1 + i * i % 700) for i in range(1000)], "doc_id long, length long")
+    rows = pack(pieces, per_slice=300).collect()
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert len(rows) == 1000 and sum(r.length for r in rows) / 1024 > 0.95 * len(sequences) - 3
+    for own in sequences.values():
+        own.sort()
+        assert [at for at, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))] and sum(n for _, n in own) <= 1024
+
+
 def test_odd_rows(odd_rows):
     rows = pack_documents(odd_rows, byte_ranks()).collect()
     assert sum(r.length == 1 for r in rows) == 3

@@ -5,7 +5,7 @@ sequence are cut. Pieces are then packed by vector best fit: a bin has a
 capacity of tokens, documents and attention cost (the sum of squared piece
 lengths), and each piece, longest first, goes to the bin that can take it
 under every capacity and that it leaves with the smallest weighted residual.
-Pieces are dealt evenly to tasks, each of which packs a bounded number.
+Pieces are dealt evenly to tasks, which pack them in slices of bounded size.
 """
 
 from __future__ import annotations
@@ -34,9 +34,11 @@ END_OF_TEXT = "<|endoftext|>"
 END_OF_TEXT_ID = 50256
 END_ID = 2
 MAX_TOKENS = 1024
-PIECES_PER_TASK = 1 << 13
+PIECES_PER_SLICE = 1 << 13
+# Beyond so many slices, tasks pack several.
+MAX_TASKS = 10_000
 CACHED_WORDS = 400_000
-PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
+PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>"
 
 
 @lru_cache(maxsize=1)
@@ -72,24 +74,32 @@ def byte_encoder(ranks_file: str) -> Callable[[str], bytes]:
     return encode
 
 
-def cut_pieces(ids: bytes, max_tokens: int) -> list[dict]:
-    """Pieces of at most ``max_tokens`` ids; all but the first are full."""
+def cut_pieces(ids: bytes, max_tokens: int, with_ids: bool = False) -> list[dict]:
+    """Pieces of at most ``max_tokens`` ids; all but the first are full.
+
+    ``with_ids`` adds the ids themselves, as unsigned little-endian numbers of 16 bits.
+    """
     n = len(ids) // 4
     first = (n - 1) % max_tokens + 1
     edges = [0, *range(first, n + 1, max_tokens)]
-    return [{"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a:4 * b])}
-            for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+    short = np.frombuffer(ids, "<u4").astype("<u2") if with_ids else None
+    return [{"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a:4 * b]),
+             "ids": short[a:b].tobytes() if with_ids else None} for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+
 
+def token_pieces(text: Column, ranks_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID,
+                 with_ids: bool = False) -> Column:
+    """Array of a text's pieces (piece, start, length, ids_crc32, ids); a null text has the end token alone.
 
-def token_pieces(text: Column, ranks_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> Column:
-    """Array of a text's pieces (piece, start, length, ids_crc32); a null text has the end token alone."""
+    ``ids`` is null unless ``with_ids``. The vocabulary must have fewer than 65,536 tokens for them.
+    """
     end = end_id.to_bytes(4, "little")
 
     @F.pandas_udf(PIECES)
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = byte_encoder(ranks_file)
         for batch in texts:
-            yield pd.Series([cut_pieces(encode(t or "") + end, max_tokens) for t in batch])
+            yield pd.Series([cut_pieces(encode(t or "") + end, max_tokens, with_ids) for t in batch])
     return of(text)
 
 
@@ -131,40 +141,57 @@ def best_fit(lengths: np.ndarray, max_tokens: int, max_docs: int, max_cost: int)
 
 
 def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_docs: int | None = None, max_cost: int | None = None,
-         per_task: int = PIECES_PER_TASK) -> DataFrame:
+         per_slice: int = PIECES_PER_SLICE) -> DataFrame:
     """``pieces`` (with a long ``length`` of 1 to ``max_tokens``) with ``sequence_id`` and ``offset``.
 
     Without ``max_docs`` and ``max_cost`` only tokens bind. Sequences hold
-    their pieces without gaps from offset 0. Every task packs about
-    ``per_task`` pieces, so each leaves at most a few sequences part empty.
-    Pieces are packed in an order of their own, so that a task that runs again
+    their pieces without gaps from offset 0. Slices of ``per_slice`` pieces or
+    more are packed by themselves, so each leaves at most a few sequences part
+    empty. Pieces come in an order of their own, so that a task that runs again
     after the loss of an executor packs them alike.
     Input columns with the names of results are replaced.
     """
     pieces = cut_lineage(pieces.drop("sequence_id", "offset"))
-    tasks = max(1, round(pieces.count() / per_task))
+    tasks = min(MAX_TASKS, max(1, round(pieces.count() / per_slice)))
     limits = max_tokens, max_docs or max_tokens, max_cost or max_tokens ** 2
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        bins, offsets = best_fit(table["length"].to_numpy(), *limits)
-        first = TaskContext.get().partitionId() << 32
-        yield from (table.append_column("sequence_id", pa.array(bins + first))
-                    .append_column("offset", pa.array(offsets)).to_batches(max_chunksize=10_000))
+        first = TaskContext.get().partitionId() << 40
+
+        def placed(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nonlocal first
+            table = pa.Table.from_batches(rows)
+            bins, offsets = best_fit(table["length"].to_numpy(), *limits)
+            yield from (table.append_column("sequence_id", pa.array(bins + first))
+                        .append_column("offset", pa.array(offsets)).to_batches(max_chunksize=10_000))
+            first += len(bins)
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held += [batch] if batch.num_rows else []
+            # What is left after a slice is enough for another.
+            while sum(b.num_rows for b in held) >= 2 * per_slice:
+                table = pa.Table.from_batches(held)
+                yield from placed(table.slice(0, per_slice).to_batches())
+                held = table.slice(per_slice).to_batches()
+        if held:
+            yield from placed(held)
 
     key = F.xxhash64(*[name for name, kind in pieces.dtypes if "map<" not in kind])
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(tasks).sortWithinPartitions(F.desc("length"), key).mapInArrow(packed, schema)
+    return pieces.repartition(tasks).sortWithinPartitions(key, F.desc("length")).mapInArrow(packed, schema)
+
 
+def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
+                   with_ids: bool = False) -> DataFrame:
+    """One row per piece of every document: id, piece, start, length, ids_crc32, sequence_id, offset.
 
-def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece of every document: id, piece, start, length, ids_crc32, sequence_id, offset."""
-    pieces = (docs.select(F.col(id_col), F.explode(token_pieces(F.col(text_col), ranks_file)).alias("__p"))
+    ``with_ids`` adds ``ids``, what a training job reads: the piece's token ids
+    as unsigned little-endian numbers of 16 bits, to be placed at ``offset``.
+    """
+    pieces = (docs.select(F.col(id_col), F.explode(token_pieces(F.col(text_col), ranks_file, with_ids=with_ids)).alias("__p"))
               .select(id_col, "__p.*"))
-    return pack(pieces)
+    return pack(pieces if with_ids else pieces.drop("ids"))
 
 
 def byte_ranks(folder: str | None = None) -> str:
