@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from towerlens.llm.corpus import documents
 from towerlens.llm.exact_copies import drop_copies
 from towerlens.llm.packing import byte_ranks, pack_documents
-from towerlens.llm.quality import judge
+from towerlens.llm.quality import keep_good
 from towerlens.llm.secrets import redact_secrets
 from towerlens.llm.simhash import drop_near_copies
 from towerlens.session import export_dir
@@ -22,7 +22,7 @@ from towerlens.session import export_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the text and host rules."""
-    return judge(docs).where("kept").select(*docs.columns)
+    return keep_good(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in training sequences."""
-    return pack_documents(docs, byte_ranks())
+    """The pieces of all documents with their token ids and places in training sequences."""
+    return pack_documents(docs, byte_ranks(), with_ids=True)
 
 
 STAGES = [
