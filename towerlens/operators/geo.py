@@ -210,8 +210,32 @@ def to_wkt(pieces: list[list[np.ndarray]]) -> str:
     """MULTIPOLYGON of pieces, each its outer ring and its holes, in degrees; ten digits are well below a millimetre."""
     if not pieces:
         return "MULTIPOLYGON EMPTY"
-    ring = lambda r: "(" + ", ".join(f"{x:.10f} {y:.10f}" for x, y in [*r, r[0]]) + ")"
-    return "MULTIPOLYGON (" + ", ".join("(" + ", ".join(map(ring, piece)) + ")" for piece in pieces) + ")"
+    return "MULTIPOLYGON (" + ", ".join("(" + ", ".join(map(ring_wkt, piece)) + ")" for piece in pieces) + ")"
+
+
+def ring_wkt(ring: np.ndarray) -> str:
+    return "(" + ", ".join(f"{x:.10f} {y:.10f}" for x, y in [*ring, ring[0]]) + ")"
+
+
+def nearest_area(others: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """The part of the convex polygon ``reach`` around the origin that is no nearer to any point of ``others``.
+
+    Points are taken from near to far until the rest is too far to matter.
+    """
+    far = np.hypot(*others.T)
+    for i in np.argsort(far):
+        if far[i] / 2 >= np.hypot(*reach.T).max():
+            break
+        if far[i] == 0:
+            continue
+        # Beyond the middle between both points lies the other's area.
+        over = reach @ others[i] - far[i] ** 2 / 2
+        after, over_after = np.roll(reach, -1, axis=0), np.roll(over, -1)
+        crossing = (over > 0) != (over_after > 0)
+        share = np.where(crossing, over / np.where(crossing, over - over_after, 1.0), 0.0)
+        both = np.stack([reach, reach + share[:, None] * (after - reach)], axis=1).reshape(-1, 2)
+        reach = both[np.column_stack([over <= 0, crossing]).ravel()]
+    return reach
 
 
 COVERAGE_TYPE = StructType([StructField("core_km2", DoubleType()), StructField("extended_km2", DoubleType())])
@@ -248,3 +272,15 @@ def coverage_outlines(cells: pd.Series, cx: pd.Series, cy: pd.Series) -> pd.Data
         extended = overlay(shapes, lambda cell, far, near: (cell & far) | near)
         found.append([to_wkt([[unproject(r + centre) for r in piece] for piece in area]) for area in (core, extended)])
     return pd.DataFrame(found, columns=["core_wkt", "extended_wkt"])
+
+
+def cells_of_square(sites: pd.DataFrame) -> pd.DataFrame:
+    """Cell of each site that is marked as the square's ``own``, from the positions of all ``sites`` that can touch it."""
+    positions = sites[["cx", "cy"]].drop_duplicates().to_numpy()
+    rows = []
+    for site in sites[sites["own"]].itertuples():
+        centre = np.array([site.cx, site.cy])
+        cell = nearest_area(positions - centre, regular_polygon(0.0, 0.0, 5000.0))
+        shared = None if site.cell is None else max(0.0, clipped_area(site.cell, cell, centre)) / 1e6
+        rows.append((site.site_id, f"POLYGON ({ring_wkt(unproject(cell + centre))})", ring_area(cell) / 1e6, shared))
+    return pd.DataFrame(rows, columns=["site_id", "cell_wkt", "cell_km2", "shared_km2"])

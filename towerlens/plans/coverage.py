@@ -70,6 +70,24 @@ def coverage_polygons(shapes: DataFrame) -> DataFrame:
     return rows.select("site_id", "outline.*", "area.*")
 
 
+def coverage_cells(sites: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The coverage cell of every site from the positions of all sites, and how much of it the delivered cell covers.
+
+    A cell holds what is within 5 km and not nearer to another site. Sites are
+    dealt out by squares of 10 km and also sent to the squares around their own,
+    so that each square knows all sites that can touch its cells.
+    """
+    side = 2 * CORE_RADIUS
+    placed = sites.dropDuplicates(["site_id"]).select(
+        "site_id", geo.mercator_x(F.col("lon")).alias("cx"), geo.mercator_y(F.col("lat")).alias("cy"))
+    placed = placed.join(shapes.select("site_id", "cell"), "site_id", "left")
+    around = F.explode(geo.grid_cells(F.col("cx"), F.col("cy"), side, side)).alias("g")
+    dealt = placed.select("*", around).withColumn("own", F.col("g") == geo.grid_cell(F.col("cx"), F.col("cy"), side))
+    # Only a site's own square needs its delivered cell.
+    dealt = dealt.withColumn("cell", F.when(F.col("own"), F.col("cell")))
+    return dealt.groupBy("g").applyInPandas(geo.cells_of_square, "site_id string, cell_wkt string, cell_km2 double, shared_km2 double")
+
+
 def points_in_coverage(shapes: DataFrame, points: DataFrame) -> DataFrame:
     """(site_id, point_id, in_core, in_extended) for points within any site's extended area.
 
@@ -257,6 +275,11 @@ def run_coverage_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_polygons(_shapes(spark, data_dir))
 
 
+def run_coverage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    sites = _sites(spark, data_dir)
+    return coverage_cells(sites, site_shapes(sites))
+
+
 def run_outlet_assignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlet_assignment_check(_shapes(spark, data_dir), read_table(spark, data_dir, "pos_points"))
 

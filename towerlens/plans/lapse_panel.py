@@ -14,19 +14,23 @@ MONTHS = 3
 MEASURES = ("pkg_rev", "pkg_trx", "recharge", "recharge_trx")
 
 
-def usual_city(locations: DataFrame, cells: DataFrame, start, end) -> DataFrame:
-    """(subscriber_id, city): the city with most location rows in [start, end], ties to the first in code-point order.
+def usual_place(locations: DataFrame, places: DataFrame, place: str, start, end) -> DataFrame:
+    """(subscriber_id, ``place``): the place with most location rows in [start, end], ties to the first in code-point order.
 
-    A row votes once for each city that the cell dimension gives its cell in that
-    time. Rows are counted by cell before cities join, so a busy cell or
+    A row votes once for each place that ``places`` (cell_key, ``place``) gives
+    its cell. Rows are counted by cell before places join, so a busy cell or
     subscriber is one row by then.
     """
-    cities = (scan_dates(cells, "event_date", start, end).select(cell_key().alias("cell"), "city")
-              .where("cell is not null and city is not null").distinct())
-    seen = scan_dates(locations, "event_date", start, end).groupBy("subscriber_id", cell_key().alias("cell")).agg(
+    seen = scan_dates(locations, "event_date", start, end).groupBy("subscriber_id", cell_key().alias("cell_key")).agg(
         F.count(F.lit(1)).alias("rows"))
-    votes = seen.join(cities, "cell").groupBy("subscriber_id", "city").agg(F.sum("rows").alias("votes"))
-    return votes.groupBy("subscriber_id").agg(F.min(F.struct(-F.col("votes"), "city"))["city"].alias("city"))
+    votes = seen.join(places, "cell_key").groupBy("subscriber_id", place).agg(F.sum("rows").alias("votes"))
+    return votes.groupBy("subscriber_id").agg(F.min(F.struct(-F.col("votes"), place))[place].alias(place))
+
+
+def cell_cities(cells: DataFrame, start, end) -> DataFrame:
+    """Distinct (cell_key, city) of the cell dimension in [start, end], both present."""
+    return (scan_dates(cells, "event_date", start, end).select(cell_key().alias("cell_key"), "city")
+            .where("cell_key is not null and city is not null").distinct())
 
 
 def subscriber_lapse_panel(purchases: DataFrame, topups: DataFrame, locations: DataFrame, cells: DataFrame,
@@ -51,7 +55,8 @@ def subscriber_lapse_panel(purchases: DataFrame, topups: DataFrame, locations: D
         F.count(in_month("pkg_trx", 1)).alias("__bought"), F.count(in_month("pkg_trx", 0)).alias("__again"),
         *[F.coalesce(F.sum(in_month(c, m + 1)), F.lit(0)).cast("long").alias(f"m{m}_{c}") for m in range(MONTHS) for c in MEASURES])
     buyers = totals.where("__bought > 0").withColumn("lapse", (F.col("__again") == 0).cast("int"))
-    city = usual_city(locations, cells, *month_window(next_month, 1))
+    m0 = month_window(next_month, 1)
+    city = usual_place(locations, cell_cities(cells, *m0), "city", *m0)
     return buyers.join(city, "subscriber_id", "left").select(
         "subscriber_id", "lapse", "city", *[f"m{m}_{c}" for m in range(MONTHS) for c in MEASURES])
 
