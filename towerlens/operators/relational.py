@@ -64,12 +64,6 @@ def argmax_per_group(df: DataFrame, keys: Sequence[str], value: str, candidate:
     return df.groupBy(*keys).agg(best.alias(candidate))
 
 
-def find_duplicates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Groups of rows equal in ``cols`` (NULL equal to NULL) occurring more than once, with their count."""
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
-
-
 def dedupe(df: DataFrame, cols: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the first row (by ``order``) of every group of rows equal in ``cols``.
 
