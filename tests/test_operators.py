@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from towerlens.operators import pairwise
 from towerlens.operators.clean import fences, remove_outliers
 from towerlens.operators.models import classification_report, roc_auc, roc_curve
 from towerlens.operators.pairwise import cosine_best, nearest_neighbours, silhouettes
@@ -126,6 +127,15 @@ def test_neighbours_across_cells_match_brute_force(spark):
         assert [found[i][r] for r in (1, 2, 3, 4)] == pytest.approx(np.sort(d[i])[:4])
 
 
+def test_neighbour_search_sends_no_row_to_every_cell(spark, monkeypatch):
+    pts = np.random.default_rng(8).normal(0, 1, (600, 12))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(pts)], "id long, vec array<double>")
+    sent, pairs = [], pairwise.blocked_pairs
+    monkeypatch.setattr(pairwise, "blocked_pairs", lambda rows, *args, **kw: sent.append(rows.count()) or pairs(rows, *args, **kw))
+    assert nearest_neighbours(df, "id", "vec", 5, cell_rows=20).count() == 3000
+    assert sum(sent) == 600
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     groups = {"wide": rng.normal(0, 1e6, 4001), "tied": rng.integers(0, 3, 3000).astype(float), None: np.array([2.0])}
