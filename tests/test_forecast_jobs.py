@@ -139,3 +139,12 @@ def test_panel_of_a_tie_and_a_bulk_number(spark):
         spark.createDataFrame(tie, "subscriber_id string, event_date date, lac string, ci string"),
         spark.createDataFrame(cells, "event_date date, lac string, ci string, city string"))
     assert panel.first().city == "Zed"
+
+
+def test_rounds_work_on_merged_rows(spark):
+    rows = spark.range(6000).selectExpr("id % 1500 AS a", "CAST(id % 1500 >= 700 AS INT) AS y")
+    model = BoostedTrees(["a"], depth=2)
+    merged = model.start(rows, ["y"])
+    assert merged.count() <= 33
+    assert merged.agg({"__copies": "sum"}).first()[0] == 6000
+    assert grow_while_better(model, rows, rows, "y", max_rounds=3, patience=2)[0] > 0.99

@@ -4,6 +4,11 @@ Each row carries its running score, the log-odds that the trees so far give it.
 A round fits one MLlib regression tree to what the score leaves unexplained and
 adds its output, so growing further never touches earlier trees, and a model is
 grown only as long as it gets better.
+
+Trees split an input between a few ranges only, so rows that agree in all
+ranges and in the label are alike to them. They are merged into one row with
+their number before the first round; what a round costs grows with the number
+of different rows.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, ElementwiseProduct, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
@@ -22,6 +27,8 @@ from towerlens.session import cut_lineage
 
 # The step towards a label is held within this range where the model is already sure.
 MAX_STEP = 4.0
+# Ranges of an input, as many as MLlib's trees tell apart.
+RANGES = 32
 # The plan of a score is cut after so many trees.
 TREES_PER_PLAN = 10
 
@@ -32,7 +39,7 @@ class BoostedTrees:
     A round's tree has Newton leaves: it is the weighted least-squares fit of
     (label - p) / (p (1 - p)) with weights p (1 - p). ``row_share`` and
     ``column_share`` draw the rows and columns that each tree may use, by seed
-    and round.
+    and round. The first rows started decide the ranges of the inputs.
     """
 
     def __init__(self, features: Sequence[str], rate: float = 0.3, depth: int = 6, row_share: float = 1.0,
@@ -41,13 +48,25 @@ class BoostedTrees:
         self.rate, self.depth = rate, depth
         self.row_share, self.column_share, self.seed = row_share, column_share, seed
         self.trees: list[DecisionTreeRegressionModel] = []
-
-    def start(self, df: DataFrame) -> DataFrame:
-        """``df`` with the vector of inputs ``__x`` and the score ``__score`` before the first tree."""
-        filled = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}) AS `__in_{c}`" for c in self.features)
-        rows = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__").transform(df)
-        inputs = [f"__in_{c}" for c in self.features]
-        return VectorAssembler(inputCols=inputs, outputCol="__x").transform(rows).drop(*inputs).withColumn("__score", F.lit(0.0))
+        self.edges: list[list[float]] = []
+
+    def start(self, df: DataFrame, merge: Sequence[str] | None = None) -> DataFrame:
+        """``df`` with the vector of inputs ``__x``, each as the number of its range, and the score ``__score`` before the first tree.
+
+        With ``merge``, rows that are equal in these columns and in ``__x`` become one, with their number ``__copies``.
+        """
+        inputs, ranges = [f"__in_{c}" for c in self.features], [f"__range_{c}" for c in self.features]
+        filled = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)) for c in self.features]
+        if not self.edges:
+            shares = [i / RANGES for i in range(1, RANGES)]
+            cuts = df.agg(*[F.percentile_approx(x, shares, 10_000) for x in filled]).first()
+            self.edges = [sorted({float(v) for v in c or [] if np.isfinite(v)}) or [0.0] for c in cuts]
+        splits = [[float("-inf"), *e, float("inf")] for e in self.edges]
+        rows = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=ranges, handleInvalid="keep").transform(
+            df.withColumns(dict(zip(inputs, filled)))).drop(*inputs)
+        if merge is not None:
+            rows = rows.groupBy(*merge, *ranges).agg(F.count(F.lit(1)).alias("__copies"))
+        return VectorAssembler(inputCols=ranges, outputCol="__x").transform(rows).drop(*ranges).withColumn("__score", F.lit(0.0))
 
     def add(self, rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel]) -> DataFrame:
         """Rows from :meth:`start` with the output of ``trees`` added to their score."""
@@ -64,9 +83,10 @@ class BoostedTrees:
         p = 1 / (1 + F.exp(-F.col("__score")))
         weight = F.greatest(p * (1 - p), F.lit(1e-6))
         step = F.greatest(F.lit(-MAX_STEP), F.least(F.lit(MAX_STEP), (F.col(label) - p) / weight))
+        copies = F.col("__copies") if "__copies" in rows.columns else F.lit(1)
         drawn = rows
         if self.row_share < 1:
-            ticket = F.pmod(F.xxhash64(F.lit(self.seed), F.lit(number), *[F.col(c) for c in self.features]), F.lit(1 << 20))
+            ticket = F.pmod(F.xxhash64(F.lit(self.seed), F.lit(number), F.col("__x")), F.lit(1 << 20))
             drawn = rows.where(ticket < self.row_share * (1 << 20))
         inputs = "__x"
         if self.column_share < 1:
@@ -76,7 +96,7 @@ class BoostedTrees:
             drawn = ElementwiseProduct(scalingVec=Vectors.dense(mask), inputCol="__x", outputCol="__drawn").transform(drawn)
             inputs = "__drawn"
         fit = DecisionTreeRegressor(featuresCol=inputs, labelCol="__step", weightCol="__weight", maxDepth=self.depth, seed=self.seed)
-        self.trees.append(fit.fit(drawn.select(inputs, step.alias("__step"), weight.alias("__weight"))))
+        self.trees.append(fit.fit(drawn.select(inputs, step.alias("__step"), (weight * copies).alias("__weight"))))
         rows = self.add(rows, self.trees[-1:])
         return cut_lineage(rows) if len(self.trees) % TREES_PER_PLAN == 0 else rows
 
@@ -91,13 +111,13 @@ def probability(score: Column) -> Column:
 
 
 def auc_per_round(model: BoostedTrees, held_out: DataFrame, label: str, first: int) -> tuple[DataFrame, list[float | None]]:
-    """Score of ``held_out`` with the trees from number ``first`` on added, and the exact AUC after each of them."""
+    """Score of ``held_out``, merged rows, with the trees from number ``first`` on added, and the exact AUC after each of them."""
     rows = held_out.withColumn("__scores", F.array().cast("array<double>"))
     for tree in model.trees[first:]:
         rows = model.add(rows, [tree]).withColumn("__scores", F.array_append("__scores", F.col("__score")))
     rows = cut_lineage(rows)
-    long = rows.select(label, F.posexplode("__scores").alias("round", "score"))
-    found = {r["round"]: r["auc"] for r in roc_auc(long, label, "score", ["round"]).collect()}
+    long = rows.select(label, "__copies", F.posexplode("__scores").alias("round", "score"))
+    found = {r["round"]: r["auc"] for r in roc_auc(long, label, "score", ["round"], "__copies").collect()}
     return rows.drop("__scores"), [found.get(i) for i in range(len(model.trees) - first)]
 
 
@@ -110,7 +130,7 @@ def grow_while_better(model: BoostedTrees, train: DataFrame, held_out: DataFrame
     time; trees grown beyond the end of the search are dropped. An AUC is null
     if the held-out rows have one class only; then only the first tree is kept.
     """
-    rows, judged = cut_lineage(model.start(train)), cut_lineage(model.start(held_out))
+    rows, judged = cut_lineage(model.start(train, [label])), cut_lineage(model.start(held_out, [label]))
     aucs: list[float | None] = []
     best = 0
     while len(aucs) < max_rounds:
