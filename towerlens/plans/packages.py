@@ -328,15 +328,15 @@ def reorder_grid_search(training: DataFrame, folds: int = 2, seed: int = 42, rat
     def judge(job: tuple[float, int, int]) -> list[tuple[float, int, int, float | None]]:
         rate, depth, held_out = job
         model = BoostedTrees(MODEL_INPUTS, rate, depth, row_share=0.5, column_share=0.25, seed=seed)
-        rows = model.start(data.where(F.col("__fold") != held_out))
-        judged = model.start(data.where(F.col("__fold") == held_out))
+        rows = cut_lineage(model.start(data.where(F.col("__fold") != held_out), ["reordered"]))
+        judged = cut_lineage(model.start(data.where(F.col("__fold") == held_out), ["reordered"]))
         found = []
         for last in sorted(rounds):
             first = len(model.trees)
             while len(model.trees) < last:
                 rows = model.grow(rows, "reordered")
             judged = cut_lineage(model.add(judged, model.trees[first:]))
-            found.append((rate, depth, last, roc_auc(judged, "reordered", "__score").first()["auc"]))
+            found.append((rate, depth, last, roc_auc(judged, "reordered", "__score", copies="__copies").first()["auc"]))
         return found
 
     jobs = list(product(rates, depths, range(folds)))
