@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from towerlens.operators import geo
 from towerlens.operators.stats import correlation_matrix, density
@@ -34,6 +35,18 @@ def test_package_totals_count_a_purchase_once(spark, network):
     assert {(r.prod_trx, r.num_purchasers) for r in found.values()} == {(5, 3)}
 
 
+def test_parts_of_package_features_stay_small(spark, network, monkeypatch):
+    monkeypatch.setattr("towerlens.session.ROWS_PER_TASK", 10)
+    buys = spark.range(400).select(
+        F.lit(DAY).alias("trx_date"), F.concat(F.lit("u"), F.col("id") % 3).alias("subscriber_id"), F.lit("E. 12+ months").alias("tenure_segment"),
+        F.concat(F.lit("P"), F.col("id")).alias("package_id"), F.lit("01. Data").alias("package_group"), F.lit("02. Big").alias("package_subgroup"),
+        F.lit("x").alias("category"), F.lit(5000).cast("long").alias("price"), F.lit(1).cast("long").alias("trx"), F.lit(1).cast("long").alias("revenue"))
+    features = site_package_features(buys, *network)
+    assert features.rdd.getNumPartitions() == 40
+    sold = {r.site_id: r for r in features.where("rn = 1").collect()}
+    assert {s: (r.num_package_purchased, r.site_trx) for s, r in sold.items()} == {"S1": (133, 133), "S2": (133, 133), "S3": (133, 133)}
+
+
 def test_a_month_does_not_depend_on_others(spark, data_root):
     tables = [read_table(spark, f"{data_root}/sf0.001", n) for n in ("package_buys", "locations", "cell_ref")]
     alone = site_package_features(*tables, *TEST_MONTH)

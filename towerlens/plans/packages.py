@@ -24,7 +24,7 @@ from towerlens.operators.models import confusion_counts, roc_auc, roc_curve
 from towerlens.operators.pairwise import cosine_best
 from towerlens.operators.relational import top_k_per_group
 from towerlens.operators.sampling import oversample
-from towerlens.session import cut_lineage, data_version, job_dir
+from towerlens.session import cut_lineage, data_version, job_dir, tasks_for
 from towerlens.sources import read_table, save_months, scan_dates, write_monthly
 
 HISTORY_START, HISTORY_END = "2026-09-01", "2026-12-31"
@@ -52,45 +52,48 @@ def site_package_features(purchases: DataFrame, locations: DataFrame, cells: Dat
     two cells is not a reorder. Package totals include unlocated purchases;
     rows with no site or a price up to 1000 are dropped only at the end.
     """
-    buys = (scan_dates(purchases, "trx_date", start, end)
-            .where(F.col("tenure_segment").isNotNull() & F.col("package_group").isNotNull()
-                   & ~F.col("tenure_segment").isin(*EXCLUDED_TENURE) & (F.col("package_group") != EXCLUDED_GROUP))
+    bought, seen = scan_dates(purchases, "trx_date", start, end), scan_dates(locations, "event_date", start, end)
+    # Rows are dealt out in parts that stay small however large the tables are.
+    parts = max(tasks_for(bought), tasks_for(seen))
+    buys = (bought.where(F.col("tenure_segment").isNotNull() & F.col("package_group").isNotNull()
+                          & ~F.col("tenure_segment").isin(*EXCLUDED_TENURE) & (F.col("package_group") != EXCLUDED_GROUP))
             .select(period("trx_date").alias("period"), "trx_date", "subscriber_id", "tenure_segment", "package_id",
                     category_label("package_group", "package_subgroup").alias("category"), "price", "trx"))
-    located = (scan_dates(locations, "event_date", start, end)
-               .groupBy("subscriber_id", F.col("event_date").alias("trx_date"), cell_key().alias("cell_key"))
-               .agg(F.count(F.lit(1)).alias("copies")))
+    day = ["subscriber_id", "trx_date"]
+    located = (seen.select("subscriber_id", F.col("event_date").alias("trx_date"), cell_key().alias("cell_key"))
+               .repartition(parts, *day).groupBy(*day, "cell_key").agg(F.count(F.lit(1)).alias("copies")))
     buyer = ["period", *PACKAGE_KEYS, "subscriber_id"]
-    grain = (buys.join(located, ["subscriber_id", "trx_date"], "left").repartition(*buyer)
+    grain = (buys.repartition(parts, *day).join(located, day, "left").repartition(parts, *buyer)
              .groupBy(*buyer, "cell_key", "tenure_segment")
              .agg(F.sum(F.col("trx") * F.coalesce(F.col("copies"), F.lit(1))).alias("trx"))
              .withColumn("reorders", repeat_count("trx"))
              # A subscriber who buys in several cells is counted in one of them.
              .withColumn("buyers", (F.row_number().over(Window.partitionBy(*buyer).orderBy("cell_key")) == 1).cast("int")))
     # Stored without subscribers. Package totals come from here, before sites join, so that a cell with several sites counts once.
-    in_cell = cut_lineage(grain.groupBy("period", "cell_key", *PACKAGE_KEYS)
+    in_cell = cut_lineage(grain.repartition(parts, "period", "cell_key", *PACKAGE_KEYS).groupBy("period", "cell_key", *PACKAGE_KEYS)
                           .agg(*[F.sum(c).alias(c) for c in ("trx", "reorders", "buyers")]))
     pairs = (scan_dates(cells, "event_date", start, end)
              .select(period("event_date").alias("period"), cell_key().alias("cell_key"), "site_id")
              .where(is_valid_key("cell_key") & is_valid_key("site_id")).distinct())
-    site_pkg = (in_cell.join(pairs, ["period", "cell_key"]).groupBy("period", "site_id", *PACKAGE_KEYS)
-                .agg(F.sum("trx").alias("site_prod_trx"), F.sum("reorders").alias("site_prod_reorder_trx")))
-    site = (site_pkg.groupBy("period", "site_id")
-            .agg(F.count_distinct("package_id").alias("num_package_purchased"), F.sum("site_prod_trx").alias("site_trx"),
-                 F.sum("site_prod_reorder_trx").alias("site_reorder_trx")))
+    site = Window.partitionBy("period", "site_id")
+    # A package with several categories or prices counts once for the site.
+    another = ~F.col("package_id").eqNullSafe(F.lag("package_id").over(site.orderBy("package_id"))) & F.col("package_id").isNotNull()
+    ranked = site.orderBy(F.col("site_prod_trx").desc(), *[F.col(c).asc_nulls_last() for c in PACKAGE_KEYS])
+    site_pkg = (in_cell.join(pairs, ["period", "cell_key"]).repartition(parts, "period", "site_id")
+                .groupBy("period", "site_id", *PACKAGE_KEYS)
+                .agg(F.sum("trx").alias("site_prod_trx"), F.sum("reorders").alias("site_prod_reorder_trx"))
+                .withColumn("another", another.cast("int"))
+                .withColumns({"num_package_purchased": F.sum("another").over(site), "site_trx": F.sum("site_prod_trx").over(site),
+                              "site_reorder_trx": F.sum("site_prod_reorder_trx").over(site)})
+                .where(F.col("price") > MIN_PRICE)
+                .withColumn("reordered", (F.col("site_prod_reorder_trx") > 0).cast("int"))
+                .withColumn("rn", F.row_number().over(ranked)))
     package = (in_cell.groupBy("period", *PACKAGE_KEYS)
                .agg(F.sum("buyers").alias("num_purchasers"), F.sum("trx").alias("prod_trx"),
                     F.sum("reorders").alias("prod_reorder_trx")))
-    joined = (site_pkg.join(site, ["period", "site_id"], "left")
-              .join(package, [site_pkg["period"] == package["period"], site_pkg["package_id"] == package["package_id"],
-                              site_pkg["category"] == package["category"], site_pkg["price"] == package["price"]], "left")
-              .select(site_pkg["*"], "num_package_purchased", "site_trx", "site_reorder_trx", "num_purchasers",
-                      "prod_trx", "prod_reorder_trx")
-              .where(F.col("price") > MIN_PRICE)
-              .withColumn("reordered", (F.col("site_prod_reorder_trx") > 0).cast("int")))
-    w = Window.partitionBy("period", "site_id").orderBy(
-        F.col("site_prod_trx").desc(), *[F.col(c).asc_nulls_last() for c in PACKAGE_KEYS])
-    out = joined.withColumn("rn", F.row_number().over(w))
+    # Packages without a category or price have no totals.
+    total = ["period", *PACKAGE_KEYS]
+    out = site_pkg.repartition(parts, *total).join(package.repartition(parts, *total), total, "left")
     return out.select(*[F.col(c).cast("long") if c in MODEL_INPUTS or c in ("site_prod_reorder_trx", "price")
                         else F.col(c) for c in FEATURE_COLUMNS])
 
