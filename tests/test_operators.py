@@ -113,6 +113,19 @@ def test_neighbours_and_silhouette_match_brute_force(spark):
     assert got == {"c": pytest.approx(float(np.mean(s))), "one": None}
 
 
+def test_silhouettes_hold_few_distances_at_a_time(spark, monkeypatch):
+    found = pairwise._distances
+
+    def few(a, b):
+        assert len(a) * len(b) <= 2_000_000
+        return found(a, b)
+
+    monkeypatch.setattr(pairwise, "_distances", few)
+    df = spark.range(2000).select("id", F.array((F.col("id") % 2 * 10 + F.col("id") / 1e6).cast("double")).alias("vec"),
+                                  (F.col("id") % 2).cast("int").alias("c"))
+    assert silhouettes(df, "id", "vec", ["c"]).first()["silhouette"] > 0.99
+
+
 def test_neighbours_across_cells_match_brute_force(spark):
     rng = np.random.default_rng(6)
     pts = np.vstack([rng.normal(c, 1, (100, 3)) for c in (0, 5, 20)])
