@@ -67,6 +67,19 @@ def test_auc_matches_brute_force(spark):
     assert roc_auc(df, "y", "s").first()["auc"] == pytest.approx(brute)
 
 
+def test_auc_computes_each_score_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        computed.add(1)
+        return float(i % 7)
+
+    rows = spark.range(100).select((F.col("id") % 2).alias("y"), score("id").alias("p"))
+    assert 0 <= roc_auc(rows, "y", "p").first()["auc"] <= 1
+    assert computed.value == 100
+
+
 def test_classification_report(spark):
     df = spark.createDataFrame([(1, 1), (1, 0), (0, 0), (0, 0)], "y int, p int")
     rows = {r["label"]: r for r in classification_report(df, "y", "p").collect()}
