@@ -1,6 +1,7 @@
 """Jobs on small hand-made tables with results worked out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from towerlens.operators import geo
 from towerlens.operators.stats import correlation_matrix, density
 from towerlens.plans.packages import TEST_MONTH, TEST_PERIOD, site_package_features
+from towerlens.plans.recharge import recharge_composition
 from towerlens.session import data_version, export_dir
 from towerlens.sources import read_table
 from towerlens.streaming.recharge_stream import append_batches, read_composition
@@ -95,3 +97,24 @@ def test_replayed_batch_counts_once(spark, network, tmp_path):
     append(topups, 1)
     found = {r.site_id: r.total_amount for r in read_composition(spark, str(tmp_path / "out")).collect()}
     assert found == {"S1": 10000, "S2": 10000, "S3": 18000}
+
+
+def shuffles(df, column):
+    """Number of times that rows are dealt out by a key with ``column``."""
+    return len(re.findall(rf"Exchange hashpartitioning\([^)]*\b{column}#", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_composition_moves_rows_once(spark, network, tmp_path):
+    channels = spark.createDataFrame([], "id string, event_date date, source_type string, channel_group string, channel_category string, "
+                                     "channel_name string, merchant string, report_type string, report_group string")
+    topups = spark.createDataFrame([(DAY, DAY, "u1", "RT", "x", 5000, 1, 5000)],
+                                   "event_date date, trx_date date, subscriber_id string, flag string, upstream string, denom long, trx long, amount long")
+    append_batches(channels, *network, str(tmp_path / "out"))(topups, 0)
+    assert shuffles(read_composition(spark, str(tmp_path / "out")), "report_group") == 1
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # once for top-ups and once for locations
+        assert shuffles(recharge_composition(topups, channels, *network), "subscriber_id") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -54,5 +54,7 @@ def run_composition_stream(spark: SparkSession, landing_dir: str, data_dir: str,
 def read_composition(spark: SparkSession, output_path: str) -> DataFrame:
     """The composition over all batches; what a replayed batch has appended twice counts once."""
     totals = ("total_trx", "total_amount")
-    once = spark.read.parquet(output_path).groupBy("batch", *GROUP_COLUMNS).agg(*[F.max(t).alias(t) for t in totals])
+    # Dealt out by group, which serves both sums.
+    rows = spark.read.parquet(output_path).repartition(*GROUP_COLUMNS)
+    once = rows.groupBy("batch", *GROUP_COLUMNS).agg(*[F.max(t).alias(t) for t in totals])
     return once.groupBy(*GROUP_COLUMNS).agg(*[F.sum(t).alias(t) for t in totals])
