@@ -37,6 +37,22 @@ def test_package_totals_count_a_purchase_once(spark, network):
     assert {(r.prod_trx, r.num_purchasers) for r in found.values()} == {(5, 3)}
 
 
+def test_purchases_are_located_without_sorting(spark, network, monkeypatch):
+    bought = spark.createDataFrame([(DAY, "u1", "E. 12+ months", "P1", "03. Social", "03. Monthly", 5000, 1)],
+                                   "trx_date date, subscriber_id string, tenure_segment string, package_id string, "
+                                   "package_group string, package_subgroup string, price long, trx long")
+    stored = []
+    monkeypatch.setattr("towerlens.plans.packages.cut_lineage", lambda df: stored.append(df) or df)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert site_package_features(bought, *network).count() == 2
+        plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_parts_of_package_features_stay_small(spark, network, monkeypatch):
     monkeypatch.setattr("towerlens.session.ROWS_PER_TASK", 10)
     buys = spark.range(400).select(

@@ -63,7 +63,8 @@ def site_package_features(purchases: DataFrame, locations: DataFrame, cells: Dat
     located = (seen.select("subscriber_id", F.col("event_date").alias("trx_date"), cell_key().alias("cell_key"))
                .repartition(parts, *day).groupBy(*day, "cell_key").agg(F.count(F.lit(1)).alias("copies")))
     buyer = ["period", *PACKAGE_KEYS, "subscriber_id"]
-    grain = (buys.repartition(parts, *day).join(located, day, "left").repartition(parts, *buyer)
+    # The parts of the locations are small enough for a hash table each, which spares sorting both sides.
+    grain = (buys.repartition(parts, *day).join(located.hint("shuffle_hash"), day, "left").repartition(parts, *buyer)
              .groupBy(*buyer, "cell_key", "tenure_segment")
              .agg(F.sum(F.col("trx") * F.coalesce(F.col("copies"), F.lit(1))).alias("trx"))
              .withColumn("reorders", repeat_count("trx"))
